@@ -153,8 +153,10 @@ def _max_abs_lat(*frames: tuple[DataFrame, str]) -> float:
     return found
 
 
-_NEIGHBOURS = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
-                        for i in (-1, 0, 1) for j in (-1, 0, 1)])
+def _neighbours() -> Column:
+    """The nine (dx, dy) cell offsets around and including a cell."""
+    return F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
+                     for i in (-1, 0, 1) for j in (-1, 0, 1)])
 
 
 def radius_pairs(left: DataFrame, left_lat: str, left_lon: str,
@@ -176,7 +178,7 @@ def radius_pairs(left: DataFrame, left_lat: str, left_lon: str,
     w, h = F.lit(width), F.lit(height)
     lcell = left.withColumn("_gx", F.floor(F.col(left_lon) / w)).withColumn(
         "_gy", F.floor(F.col(left_lat) / h))
-    rcell = (right.withColumn("_n", F.explode(_NEIGHBOURS))
+    rcell = (right.withColumn("_n", F.explode(_neighbours()))
              .withColumn("_hx", F.floor(F.col(right_lon) / w) + F.col("_n.dx"))
              .withColumn("_hy", F.floor(F.col(right_lat) / h) + F.col("_n.dy"))
              .drop("_n"))

@@ -78,18 +78,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """``(node, component)`` for every node on an edge; component = smallest
     node id (byte order) reachable from it.
 
-    Rounds alternate large-star and small-star until every edge joins a node
-    to its component's minimum (a star), checked by one count per round.
+    Rounds alternate large-star and small-star until the edges form stars:
+    no edge's smaller end is another edge's larger end, and no node hangs off
+    two centres. One small job per round checks both.
     """
     e = cut_lineage(_undirected(edges, src, dst))
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(_large_star(e)))
         leaves = e.select(F.col("b").alias("a")).distinct()
-        not_star = e.join(leaves, "a", "left_semi").limit(1).count()
-        if not_star == 0:
-            two_roots = e.groupBy("b").count().where(F.col("count") > 1).limit(1).count()
-            if two_roots == 0:
-                break
+        centre_is_leaf = e.join(leaves, "a", "left_semi").select(F.lit(1).alias("x"))
+        two_centres = e.groupBy("b").count().where(F.col("count") > 1).select(F.lit(1).alias("x"))
+        if centre_is_leaf.unionByName(two_centres).limit(1).count() == 0:
+            break
     else:
         raise RuntimeError("connected components did not converge")
     leaves = e.select(F.col("b").alias("node"), F.col("a").alias("component"))

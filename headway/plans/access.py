@@ -45,3 +45,11 @@ def equal_weight_score(spark: SparkSession, root: str) -> DataFrame:
 def amenity_distribution(spark: SparkSession, root: str, kind: str = "All") -> DataFrame:
     """Distribution of nearby services per layer over all stops."""
     return proximity.amenity_distribution(Study(spark, root).scores, kind)
+
+
+def stop_pairs_within(spark: SparkSession, root: str, radius_m: float = 400.0) -> DataFrame:
+    """Unordered pairs of distinct stops within ``radius_m``, ``stop_a < stop_b``."""
+    from headway.operators.spatial import self_radius_pairs
+
+    stops = Study(spark, root).stops
+    return self_radius_pairs(stops, "stop_id", "latitude", "longitude", radius_m, "stop_a", "stop_b")

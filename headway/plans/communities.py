@@ -51,3 +51,12 @@ def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
     quality = graph.partition_quality(edges, assignments)
     primary = quality.where("primary").first()["method"]
     return graph.cluster_summary(assignments[primary], Study(spark, root).stop_frequency)
+
+
+def hdbscan_clusters(spark: SparkSession, root: str, min_cluster_size: int = 5,
+                     min_samples: int = 3, max_radius_m: float = 800.0) -> DataFrame:
+    """Density clusters of stop locations; ``cluster_id`` -1 marks noise."""
+    from headway.operators.hdbscan import hdbscan
+
+    return hdbscan(Study(spark, root).stops, min_cluster_size=min_cluster_size,
+                   min_samples=min_samples, max_radius_m=max_radius_m)

@@ -54,6 +54,7 @@ JOBS = {
     "check_schema": health.check_schema,
     "monitoring_log": health.monitoring_log,
     "stop_graph": communities.stop_graph,
+    "stop_pairs_within": access.stop_pairs_within,
 }
 
 SQL = reference_sql()

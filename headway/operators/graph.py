@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.service import service_tier
-from headway.session import cut_lineage
+from headway.session import cut_lineage, materialize
 
 
 # --------------------------------------------------------------------------- #
@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         leaves = e.select(F.col("b").alias("a")).distinct()
         centre_is_leaf = e.join(leaves, "a", "left_semi").select(F.lit(1).alias("x"))
         two_centres = e.groupBy("b").count().where(F.col("count") > 1).select(F.lit(1).alias("x"))
-        if centre_is_leaf.unionByName(two_centres).limit(1).count() == 0:
+        if centre_is_leaf.unionByName(two_centres).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -158,7 +158,8 @@ class _Graph:
         chosen = F.pmod(F.xxhash64(F.col("node"), F.lit(round_no // subsets)),
                         F.lit(subsets)) == F.lit(round_no % subsets)
         move = chosen & F.col("best").isNotNull() & (F.col("best.gain") > stay + F.lit(1e-12))
-        return s.select("node", F.when(move, F.col("best.cv")).otherwise(F.col("c")).alias("c"))
+        return s.select("node", F.when(move, F.col("best.cv")).otherwise(F.col("c")).alias("c"),
+                        move.alias("moved"))
 
     def aggregate(self, comm: DataFrame) -> "_Graph":
         cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
@@ -192,10 +193,10 @@ def _local_moves(g: _Graph, comm: DataFrame, resolution: float, max_rounds: int,
     q = g.modularity(comm, resolution)
     moved_any, idle = False, 0
     for r in range(max_rounds):
-        cand = cut_lineage(g.move_round(comm, resolution, r, subsets))
-        changed = cand.join(comm.withColumnRenamed("c", "c0"), "node").where(
-            F.col("c") != F.col("c0")).limit(1).count()
-        if changed == 0:
+        cand, stats = materialize(g.move_round(comm, resolution, r, subsets),
+                                  moved=F.count_if("moved"))
+        cand = cand.select("node", "c")
+        if not stats["moved"]:
             idle += 1
         else:
             q_new = g.modularity(cand, resolution)

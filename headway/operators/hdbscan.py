@@ -69,7 +69,7 @@ def spanning_forest(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         best = sides.groupBy("comp").agg(F.min_by(F.struct("a", "b", "w", "ca", "cb"),
                                                   F.struct("w", "a", "b")).alias("e"))
         picked = cut_lineage(best.select("e.a", "e.b", "e.w", "e.ca", "e.cb").distinct())
-        if picked.limit(1).count() == 0:
+        if picked.isEmpty():
             break
         chosen = picked.select("a", "b", "w") if chosen is None else cut_lineage(
             chosen.unionByName(picked.select("a", "b", "w")))
@@ -81,8 +81,15 @@ def spanning_forest(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return chosen
 
 
-def _condensed_labels(tree: pd.DataFrame, min_cluster_size: int) -> pd.DataFrame:
-    """Cluster labels of one spanning tree's points (local ids, -1 for noise)."""
+def _condensed_labels(tree: pd.DataFrame, min_cluster_size: int,
+                      root_selectable: bool) -> pd.DataFrame:
+    """Cluster labels of one spanning tree's points (local ids, -1 for noise).
+
+    The trees of the forest are the children of HDBSCAN's root, which splits
+    at infinite distance. When two or more trees have ``min_cluster_size``
+    points, each such tree is a cluster born at λ = 0 that excess of mass may
+    select; otherwise the tree continues the root, which is never selected.
+    """
     ids = pd.unique(pd.concat([tree["a"], tree["b"]]))
     index = {v: i for i, v in enumerate(ids)}
     n = len(ids)
@@ -153,7 +160,8 @@ def _condensed_labels(tree: pd.DataFrame, min_cluster_size: int) -> pd.DataFrame
     selected, best = set(), {}
     for c in sorted(birth, reverse=True):  # children always have larger ids than parents
         below = sum(best[k] for k in children[c])
-        if c != 0 and stability[c] >= below:
+        selectable = c != 0 or (root_selectable and n >= min_cluster_size)
+        if selectable and stability[c] >= below:
             best[c] = stability[c]
             stack2 = list(children[c])
             while stack2:
@@ -190,11 +198,14 @@ def hdbscan(points: DataFrame, key: str = "stop_id", lat: str = "latitude", lon:
              .select("a", "b", F.greatest("core_a", "core_b", "distance_m").alias("w"))
              .where(F.col("w") <= F.lit(max_radius_m)))
     forest = spanning_forest(reach)
-    trees = connected_components(forest.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    trees = cut_lineage(connected_components(
+        forest.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    big_trees = trees.groupBy("component").count().where(F.col("count") >= min_cluster_size).count()
+    root_selectable = big_trees >= 2
     tagged = forest.join(trees.select(F.col("node").alias("a"), F.col("component").alias("tree")), "a")
 
     def per_tree(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = _condensed_labels(pdf, min_cluster_size)
+        out = _condensed_labels(pdf, min_cluster_size, root_selectable)
         out["tree"] = pdf["tree"].iloc[0]
         return out
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.geo import valid_coordinate
@@ -74,33 +74,41 @@ def check_gaps(positions: DataFrame, active: DataFrame, as_of: dt.datetime,
                         empty, F.lit(n_slots), F.lit(hours), F.col("longest_gap")).alias("detail"))
 
 
-def _violation(table: str, violation: str, df: DataFrame, condition=None) -> DataFrame:
-    counted = df.agg((F.count_if(condition) if condition is not None else F.count(F.lit(1)))
-                     .cast("bigint").alias("count"))
-    return counted.select(F.lit(table).alias("table_name"), F.lit(violation).alias("violation"),
-                          "count")
+def _rows(table: str, counts: dict[str, Column], df: DataFrame) -> DataFrame:
+    """One aggregate pass over ``df`` giving a ``(table_name, violation, count)`` row per count."""
+    agg = df.agg(*[c.cast("bigint").alias(name) for name, c in counts.items()])
+    stacked = F.array(*[F.struct(F.lit(name).alias("violation"), F.col(name).alias("count"))
+                        for name in counts])
+    return agg.select(F.lit(table).alias("table_name"), F.inline(stacked))
 
 
 def check_schema(routes: DataFrame, stop_routes: DataFrame, stops: DataFrame,
                  positions: DataFrame) -> DataFrame:
     """Eight integrity counts over the built tables and the position history:
-    required nulls, orphan keys and bad coordinates."""
+    required nulls, orphan keys and bad coordinates.
+
+    Each table is read in one pass: orphan checks are left joins against the
+    distinct keys of the small parent tables, flagged and counted in the same
+    aggregate as the null and range checks.
+    """
     bad = ~valid_coordinate("latitude", "longitude")
-    route_keys = routes.select("route_id").where(F.col("route_id").isNotNull()).distinct()
-    stop_keys = stops.select("stop_id").where(F.col("stop_id").isNotNull()).distinct()
+    route_keys = routes.select("route_id").where(F.col("route_id").isNotNull()).distinct().withColumn(
+        "_route_known", F.lit(True))
+    stop_keys = stops.select("stop_id").where(F.col("stop_id").isNotNull()).distinct().withColumn(
+        "_stop_known", F.lit(True))
+    pairs = stop_routes.join(stop_keys, "stop_id", "left").join(route_keys, "route_id", "left")
+    located = positions.select("route_id", "latitude", "longitude").join(route_keys, "route_id", "left")
     parts = [
-        _violation("routes", "required_null", routes, F.col("route_id").isNull()),
-        _violation("stop_routes", "required_null", stop_routes,
-                   F.col("stop_id").isNull() | F.col("route_id").isNull()),
-        _violation("stop_routes", "orphan_stop",
-                   stop_routes.join(stop_keys, "stop_id", "left_anti")),
-        _violation("stop_routes", "orphan_route",
-                   stop_routes.join(route_keys, "route_id", "left_anti")),
-        _violation("stops", "required_null", stops, F.col("stop_id").isNull()),
-        _violation("stops", "bad_coordinate", stops, bad),
-        _violation("vehicle_positions", "bad_coordinate", positions, bad),
-        _violation("vehicle_positions", "orphan_route",
-                   positions.select("route_id").join(route_keys, "route_id", "left_anti")),
+        _rows("routes", {"required_null": F.count_if(F.col("route_id").isNull())}, routes),
+        _rows("stop_routes", {
+            "required_null": F.count_if(F.col("stop_id").isNull() | F.col("route_id").isNull()),
+            "orphan_stop": F.count_if(F.col("_stop_known").isNull()),
+            "orphan_route": F.count_if(F.col("_route_known").isNull())}, pairs),
+        _rows("stops", {"required_null": F.count_if(F.col("stop_id").isNull()),
+                        "bad_coordinate": F.count_if(bad)}, stops),
+        _rows("vehicle_positions", {"bad_coordinate": F.count_if(bad),
+                                    "orphan_route": F.count_if(F.col("_route_known").isNull())},
+              located),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -102,14 +102,16 @@ def deterministic_uuid(*parts: Column) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def vehicle_entries(responses: DataFrame, active_routes: DataFrame) -> DataFrame:
+def vehicle_entries(responses: DataFrame, active_routes: DataFrame,
+                    random_ids: bool = False) -> DataFrame:
     """One row per vehicle entry of a successful response for an active route.
 
     ``active_routes`` holds the live-feed ids of active routes (one column,
     ``route_id``); it is a small dimension and meets the responses in a
     semi join. Output: response fields, ``element_index`` (0-based), the
     journey fields, ``reason`` (null for a usable entry) and ``position_id``.
-    Entries of a response that landed twice appear once.
+    Entries of a response that landed twice appear once. ``random_ids`` mints
+    a random UUID per entry instead of the deterministic one.
     """
     ok = responses.where(request_ok("status")).join(active_routes, "route_id", "left_semi")
     exploded = ok.select(
@@ -122,7 +124,8 @@ def vehicle_entries(responses: DataFrame, active_routes: DataFrame) -> DataFrame
     flat = exploded.select(
         "response_id", "route_id", "polled_at", F.col("element_index").cast("int"),
         reason.alias("reason"),
-        deterministic_uuid(F.col("response_id"), F.col("element_index")).alias("position_id"),
+        (F.expr("uuid()") if random_ids else deterministic_uuid(F.col("response_id"), F.col("element_index")))
+        .alias("position_id"),
         j["VehicleRef"].alias("vehicle_id"),
         j["VehicleLocation"]["Latitude"].alias("latitude"),
         j["VehicleLocation"]["Longitude"].alias("longitude"),

@@ -51,8 +51,10 @@ class Study:
 
     @cached_property
     def stops(self) -> DataFrame:
-        return network.build_stops(self.table("gtfs_stops"), self.stop_routes,
-                                   self.table("borough_shapes"))
+        """Stored once per job: most jobs read the stops several times, and
+        building them joins all stop times."""
+        return cut_lineage(network.build_stops(self.table("gtfs_stops"), self.stop_routes,
+                                               self.table("borough_shapes")))
 
     # positions -------------------------------------------------------------
     @cached_property
@@ -94,7 +96,7 @@ class Study:
 
     @cached_property
     def stop_tracts(self) -> DataFrame:
-        return proximity.stop_tracts(self.stops, self.table("tracts"))
+        return cut_lineage(proximity.stop_tracts(self.stops, self.table("tracts")))
 
     @cached_property
     def stop_food(self) -> DataFrame:

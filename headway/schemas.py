@@ -65,7 +65,7 @@ def conform_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     shaped = df.select(*cols)
     required = [f.name for f in schema.fields if not f.nullable]
     if not required:
-        return shaped, shaped.limit(0)
+        return shaped, shaped.where(F.lit(False))
     ok = F.lit(True)
     for name in required:
         ok = ok & F.col(name).isNotNull()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings the jobs rely on: UTC timestamps, adaptive execution for runtime
 # re-planning (broadcast conversion, partition coalescing, skew-join splitting).
@@ -40,22 +41,32 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later stages and retries start from stored data.
+    """Materialise ``df`` so later stages and retries start from stored data."""
+    return materialize(df)[0]
 
-    With a checkpoint folder configured this is a reliable checkpoint (the
-    rows are persisted first so they are computed once). Without one the rows
-    are only persisted, which keeps results right but recomputes lost
-    partitions from lineage.
+
+def materialize(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Store ``df`` and return it read back, plus ``metrics`` measured while writing.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``) the rows
+    are written once as a Parquet table under it, which cuts the lineage:
+    a lost executor or a later stage reads the stored files instead of
+    recomputing the plan. Without one the rows are only persisted (results
+    stay right; lost partitions are recomputed from lineage). ``metrics``
+    are aggregate expressions, e.g. ``moved=F.count_if("moved")``, observed
+    during the same write so they cost no extra pass.
     """
     spark = df.sparkSession
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if checkpoint_dir(spark) is None:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    saved = df.checkpoint(eager=True)
-    df.unpersist()
-    return saved
+    root = checkpoint_dir(spark)
+    obs = Observation(f"m{uuid.uuid4().hex}") if metrics else None
+    observed = df.observe(obs, *[m.alias(k) for k, m in metrics.items()]) if obs else df
+    if root is None:
+        kept = observed.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept, (obs.get if obs else {})
+    path = f"{root.rstrip('/')}/headway-tables/{uuid.uuid4().hex}"
+    observed.write.parquet(path)
+    return spark.read.parquet(path), (obs.get if obs else {})
 
 
 def warehouse_dir(spark: SparkSession) -> str:

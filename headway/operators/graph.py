@@ -22,6 +22,15 @@ from pyspark.sql import functions as F
 from headway.operators.service import service_tier
 from headway.session import cut_lineage, materialize
 
+# Per-node tables (labels, minima, community totals) with at most this many
+# rows are broadcast to the joins of a round; larger ones are shuffled. Row
+# counts come from metrics observed while each round's output is written.
+BROADCAST_ROWS = 500_000
+
+
+def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
 
 # --------------------------------------------------------------------------- #
 # graph
@@ -55,18 +64,21 @@ def _both_ways(e: DataFrame) -> DataFrame:
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, rows: int) -> DataFrame:
     d = _both_ways(e)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("x"), "m")
+    out = d.where(F.col("v") > F.col("u")).join(_maybe_broadcast(m, 2 * rows), "u").select(
+        F.col("v").alias("x"), "m")
+    # duplicates are harmless here: the small-star step that follows groups and
+    # ends with a distinct
     return out.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).where(
-        F.col("a") != F.col("b")).distinct()
+        F.col("a") != F.col("b"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, rows: int) -> DataFrame:
     d = _both_ways(e).where(F.col("v") < F.col("u"))
     m = d.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = d.join(m, "u").select(F.col("v").alias("x"), "m")
+    spokes = d.join(_maybe_broadcast(m, 2 * rows), "u").select(F.col("v").alias("x"), "m")
     centre = m.select(F.col("u").alias("x"), "m")
     out = spokes.unionByName(centre)
     return out.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).where(
@@ -82,13 +94,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     no edge's smaller end is another edge's larger end, and no node hangs off
     two centres. One small job per round checks both.
     """
-    e = cut_lineage(_undirected(edges, src, dst))
+    e, stats = materialize(_undirected(edges, src, dst), rows=F.count(F.lit(1)))
     for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)))
-        leaves = e.select(F.col("b").alias("a")).distinct()
-        centre_is_leaf = e.join(leaves, "a", "left_semi").select(F.lit(1).alias("x"))
-        two_centres = e.groupBy("b").count().where(F.col("count") > 1).select(F.lit(1).alias("x"))
-        if centre_is_leaf.unionByName(two_centres).isEmpty():
+        rows = int(stats["rows"])
+        e, stats = materialize(_small_star(_large_star(e, rows), rows), rows=F.count(F.lit(1)))
+        roles = (e.select(F.col("a").alias("node"), F.lit(0).alias("leaf"))
+                 .unionByName(e.select(F.col("b").alias("node"), F.lit(1).alias("leaf"))))
+        per_node = roles.groupBy("node").agg(F.sum("leaf").alias("centres"),
+                                             F.count(F.lit(1)).alias("edges"))
+        # a star: every leaf hangs off exactly one centre and no centre is a leaf
+        if per_node.where((F.col("centres") > 1)
+                          | ((F.col("centres") == 1) & (F.col("edges") > 1))).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -105,8 +121,13 @@ class _Graph:
     """Weighted graph at one aggregation level: directed link copies
     ``(u, v, w)`` with u != v, and per-node ``(node, k, self_w)``."""
 
-    def __init__(self, links: DataFrame, nodes: DataFrame, m: float):
-        self.links, self.nodes, self.m = links, nodes, m
+    def __init__(self, links: DataFrame, nodes: DataFrame, m: float, n_nodes: int):
+        self.links, self.nodes, self.m, self.n_nodes = links, nodes, m, n_nodes
+
+    def _b(self, df: DataFrame) -> DataFrame:
+        """Broadcast a per-node table joined to the links, when the graph is small
+        enough, so the links are not shuffled every round."""
+        return _maybe_broadcast(df, self.n_nodes)
 
     @staticmethod
     def from_edges(edges: DataFrame) -> "_Graph":
@@ -118,14 +139,14 @@ class _Graph:
         links = cut_lineage(
             e.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
                 e.select(F.col("b").alias("u"), F.col("a").alias("v"), "w")))
-        nodes = cut_lineage(links.groupBy(F.col("u").alias("node")).agg(
-            F.sum("w").alias("k")).withColumn("self_w", F.lit(0.0)))
-        total = nodes.agg(F.sum("k")).first()[0] or 0.0
-        return _Graph(links, nodes, float(total) / 2.0)
+        nodes, stats = materialize(links.groupBy(F.col("u").alias("node")).agg(
+            F.sum("w").alias("k")).withColumn("self_w", F.lit(0.0)),
+            total=F.sum("k"), n=F.count(F.lit(1)))
+        return _Graph(links, nodes, float(stats["total"] or 0.0) / 2.0, int(stats["n"]))
 
     def modularity(self, comm: DataFrame, resolution: float) -> float:
-        cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
-        cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
+        cu = self._b(comm.select(F.col("node").alias("u"), F.col("c").alias("cu")))
+        cv = self._b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
         inside = (self.links.join(cu, "u").join(cv, "v").where(F.col("cu") == F.col("cv"))
                   .groupBy(F.col("cu").alias("c")).agg((F.sum("w") / 2).alias("lin")))
         per = self.nodes.join(comm, "node").groupBy("c").agg(
@@ -139,9 +160,10 @@ class _Graph:
                    subsets: int) -> DataFrame:
         """One synchronous round of best moves for a hash-chosen subset of nodes."""
         m, g = F.lit(self.m), F.lit(resolution)
+        b = self._b
         state = self.nodes.select("node", "k").join(comm, "node")
         tot = state.groupBy("c").agg(F.sum("k").alias("tot"))
-        cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
+        cv = b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
         nb = self.links.join(cv, "v").groupBy("u", "cv").agg(F.sum("w").alias("kin"))
         x = (nb.join(state.select(F.col("node").alias("u"), "k", "c"), "u")
              .join(tot.select(F.col("c").alias("cv"), F.col("tot").alias("tot_cv")), "cv"))
@@ -162,24 +184,25 @@ class _Graph:
                         move.alias("moved"))
 
     def aggregate(self, comm: DataFrame) -> "_Graph":
-        cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
-        cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
+        cu = self._b(comm.select(F.col("node").alias("u"), F.col("c").alias("cu")))
+        cv = self._b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
         lifted = self.links.join(cu, "u").join(cv, "v")
         links = cut_lineage(lifted.where(F.col("cu") != F.col("cv")).groupBy(
             F.col("cu").alias("u"), F.col("cv").alias("v")).agg(F.sum("w").alias("w")))
         inner = lifted.where(F.col("cu") == F.col("cv")).groupBy(F.col("cu").alias("node")).agg(
             (F.sum("w") / 2).alias("lin"))
-        nodes = cut_lineage(
+        nodes, stats = materialize(
             self.nodes.join(comm, "node").groupBy(F.col("c").alias("node")).agg(
                 F.sum("k").alias("k"), F.sum("self_w").alias("self_w0"))
             .join(inner, "node", "left")
-            .select("node", "k", (F.col("self_w0") + F.coalesce("lin", F.lit(0.0))).alias("self_w")))
-        return _Graph(links, nodes, self.m)
+            .select("node", "k", (F.col("self_w0") + F.coalesce("lin", F.lit(0.0))).alias("self_w")),
+            n=F.count(F.lit(1)))
+        return _Graph(links, nodes, self.m, int(stats["n"]))
 
     def split_disconnected(self, comm: DataFrame) -> DataFrame:
         """Split each community into its connected parts; part label = smallest node."""
-        cu = comm.select(F.col("node").alias("u"), F.col("c").alias("cu"))
-        cv = comm.select(F.col("node").alias("v"), F.col("c").alias("cv"))
+        cu = self._b(comm.select(F.col("node").alias("u"), F.col("c").alias("cu")))
+        cv = self._b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
         internal = (self.links.join(cu, "u").join(cv, "v").where(F.col("cu") == F.col("cv"))
                     .where(F.col("u") < F.col("v")).select(F.col("u").alias("src"),
                                                            F.col("v").alias("dst")))

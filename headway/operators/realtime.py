@@ -87,11 +87,10 @@ def poll_outcomes(responses: DataFrame) -> DataFrame:
     classified = responses.select(
         "response_id", "route_id", "polled_at", "status",
         outcome.alias("outcome"), activity.alias("_activity"))
-    return (classified.select(
+    return classified.select(
         "response_id", "route_id", "polled_at", "status", "outcome",
         F.when(F.col("outcome") == "vehicles", F.size("_activity")).otherwise(F.lit(0))
-        .cast("int").alias("vehicle_entries"))
-        .dropDuplicates(["response_id"]))
+        .cast("int").alias("vehicle_entries")).distinct()
 
 
 def deterministic_uuid(*parts: Column) -> Column:
@@ -124,8 +123,6 @@ def vehicle_entries(responses: DataFrame, active_routes: DataFrame,
     flat = exploded.select(
         "response_id", "route_id", "polled_at", F.col("element_index").cast("int"),
         reason.alias("reason"),
-        (F.expr("uuid()") if random_ids else deterministic_uuid(F.col("response_id"), F.col("element_index")))
-        .alias("position_id"),
         j["VehicleRef"].alias("vehicle_id"),
         j["VehicleLocation"]["Latitude"].alias("latitude"),
         j["VehicleLocation"]["Longitude"].alias("longitude"),
@@ -133,7 +130,12 @@ def vehicle_entries(responses: DataFrame, active_routes: DataFrame,
         j["MonitoredCall"]["StopPointRef"].alias("next_stop_ref"),
         j["Bearing"].alias("bearing"),
     )
-    return flat.dropDuplicates(["response_id", "element_index"])
+    # copies of a response give identical entry rows: a hash distinct (map-side
+    # combined) drops them without shuffling the response bodies
+    once = flat.distinct()
+    ids = F.expr("uuid()") if random_ids else deterministic_uuid(F.col("response_id"),
+                                                                 F.col("element_index"))
+    return once.withColumn("position_id", ids)
 
 
 def positions_from_entries(entries: DataFrame) -> DataFrame:

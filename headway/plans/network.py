@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from headway.operators import network
 from headway.plans.study import RETIRED_ROUTES, Study
-from headway.session import scoped_table_path
+from headway.session import cut_lineage, scoped_table_path
 from headway.sinks import overwrite_table
 
 
@@ -38,15 +38,13 @@ def build_stops(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_network_tables(spark: SparkSession, routes: DataFrame, trips: DataFrame,
                            stop_times: DataFrame, stops: DataFrame, boundaries: DataFrame,
-                           out_root: str) -> DataFrame:
-    """Rebuild ``routes``, ``stop_routes`` and ``stops`` under ``out_root``.
+                           paths: dict[str, str]) -> DataFrame:
+    """Rebuild the ``routes``, ``stop_routes`` and ``stops`` tables at ``paths``.
 
     Each table is replaced whole; ``stops`` is built from the ``stop_routes``
     just written, read back, so both loads see the same pairs. Returns
     ``(table_name, rows)`` counted from the stored tables.
     """
-    out_root = out_root.rstrip("/")
-    paths = {t: f"{out_root}/{t}" for t in ("routes", "stop_routes", "stops")}
     overwrite_table(network.build_routes(routes), paths["routes"])
     written_pairs = overwrite_table(network.build_stop_routes(routes, trips, stop_times),
                                     paths["stop_routes"])
@@ -62,10 +60,10 @@ def refresh_network_tables(spark: SparkSession, routes: DataFrame, trips: DataFr
 def refresh_network(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the three network tables from the feeds and boundaries of ``root``."""
     st = Study(spark, root)
-    out_root = scoped_table_path(spark, root, "network")
+    paths = {t: scoped_table_path(spark, root, t) for t in ("routes", "stop_routes", "stops")}
     return refresh_network_tables(spark, st.table("gtfs_routes"), st.table("gtfs_trips"),
                                   st.table("gtfs_stop_times"), st.table("gtfs_stops"),
-                                  st.table("borough_shapes"), out_root)
+                                  st.table("borough_shapes"), paths)
 
 
 def route_stop_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -76,10 +74,15 @@ def route_stop_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def deactivate_routes(spark: SparkSession, root: str,
                       retired: Iterable[str] = RETIRED_ROUTES) -> DataFrame:
-    """Soft-delete ``retired`` routes and store the updated ``routes`` table."""
+    """Soft-delete ``retired`` routes of the built routes and replace the stored
+    ``routes`` table with the updated rows.
+
+    The update is stored under the checkpoint folder first, so the overwrite
+    never reads the folder it replaces.
+    """
     st = Study(spark, root)
-    updated = network.deactivate_routes(st.routes, retired)
-    return overwrite_table(updated, scoped_table_path(spark, root, "routes_maintained"))
+    updated = cut_lineage(network.deactivate_routes(st.routes, retired))
+    return overwrite_table(updated, scoped_table_path(spark, root, "routes"))
 
 
 def network_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from headway.operators.graph import connected_components
 from headway.operators.spatial import self_radius_pairs
-from headway.session import cut_lineage
+from headway.session import cut_lineage, materialize
 
 
 # The per-tree step runs in Python workers; ship this module's code with the
@@ -48,13 +48,38 @@ def core_distances(pairs: DataFrame, points: DataFrame, min_samples: int) -> Dat
         "id", F.when(F.lit(k <= 0), F.lit(0.0)).otherwise(core).alias("core"))
 
 
+def _root_pointers(ptr: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Follow ``(c, p)`` pointers to their roots by pointer jumping.
+
+    Each component points at the component across its lightest edge, so the
+    pointers form trees whose roots are mutual pairs; the smaller member of
+    each pair becomes the root. Every round replaces a pointer by its
+    pointer's pointer; the number of changed pointers is measured while the
+    round is written.
+    """
+    other = ptr.select(F.col("c").alias("p"), F.col("p").alias("pp"))
+    rooted = ptr.join(other, "p", "left").select(
+        "c", F.when((F.col("pp") == F.col("c")) & (F.col("c") < F.col("p")), F.col("c"))
+        .otherwise(F.col("p")).alias("p"))
+    ptr, _ = materialize(rooted)
+    for _ in range(max_rounds):
+        nxt = ptr.select(F.col("c").alias("p"), F.col("p").alias("pp"))
+        jumped = ptr.join(nxt, "p", "left").select(
+            "c", F.coalesce("pp", "p").alias("p"), (F.col("pp") != F.col("p")).alias("changed"))
+        ptr, stats = materialize(jumped, changed=F.count_if("changed"))
+        ptr = ptr.select("c", "p")
+        if not stats["changed"]:
+            return ptr
+    raise RuntimeError("pointer jumping did not converge")
+
+
 def spanning_forest(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Minimum spanning forest ``(a, b, w)`` of an undirected weighted graph by Borůvka rounds.
 
     Each round every component picks its lightest outgoing edge (ties broken
     by ``(w, a, b)``, so weights act as distinct and the forest is unique);
-    the picked edges, read as links between component labels, merge the
-    components through ``connected_components`` on that much smaller graph.
+    components joined by picked edges merge under one label found by
+    pointer jumping.
     """
     e = cut_lineage(edges.select("a", "b", "w"))
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
@@ -68,14 +93,17 @@ def spanning_forest(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                  .unionByName(crossing.select(F.col("cb").alias("comp"), "a", "b", "w", "ca", "cb")))
         best = sides.groupBy("comp").agg(F.min_by(F.struct("a", "b", "w", "ca", "cb"),
                                                   F.struct("w", "a", "b")).alias("e"))
-        picked = cut_lineage(best.select("e.a", "e.b", "e.w", "e.ca", "e.cb").distinct())
-        if picked.isEmpty():
+        picked, stats = materialize(best.select(
+            F.col("comp").alias("c"),
+            F.when(F.col("comp") == F.col("e.ca"), F.col("e.cb")).otherwise(F.col("e.ca")).alias("p"),
+            "e.a", "e.b", "e.w"), picks=F.count(F.lit(1)))
+        if not stats["picks"]:
             break
-        chosen = picked.select("a", "b", "w") if chosen is None else cut_lineage(
-            chosen.unionByName(picked.select("a", "b", "w")))
-        merged = connected_components(picked.select(F.col("ca").alias("src"), F.col("cb").alias("dst")))
-        label = cut_lineage(label.join(merged, label["comp"] == merged["node"], "left").select(
-            label["node"], F.coalesce(merged["component"], label["comp"]).alias("comp")))
+        new_edges = picked.select("a", "b", "w").distinct()
+        chosen = cut_lineage(new_edges if chosen is None else chosen.unionByName(new_edges))
+        roots = _root_pointers(picked.select("c", "p"))
+        label = cut_lineage(label.join(roots, label["comp"] == roots["c"], "left").select(
+            label["node"], F.coalesce(roots["p"], label["comp"]).alias("comp")))
     if chosen is None:
         return edges.select("a", "b", "w").where(F.lit(False))
     return chosen

@@ -131,3 +131,31 @@ def test_hdbscan_recovers_planted_groups(spark):
         assert len(labels) == 1 and labels != {-1}
     assert len({got[f"g{g}_00"] for g in range(3)}) == 3
     assert all(got[f"x{i}"] == -1 for i in range(4)) and got["nocoord"] == -1
+
+
+def test_spanning_forest_matches_kruskal(spark):
+    from headway.operators.hdbscan import spanning_forest
+
+    rng = random.Random(9)
+    nodes = [f"n{i:02d}" for i in range(60)]
+    edges = {}
+    for _ in range(150):
+        a, b = sorted(rng.sample(nodes, 2))
+        edges[(a, b)] = float(rng.randint(1, 20))  # repeated weights on purpose
+    rows = [(a, b, w) for (a, b), w in edges.items()]
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    expected = set()
+    for a, b, w in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[ra] = rb
+            expected.add((a, b))
+    df = spark.createDataFrame(rows, "a string, b string, w double")
+    got = {(r.a, r.b) for r in spanning_forest(df).collect()}
+    assert got == expected

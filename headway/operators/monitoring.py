@@ -138,3 +138,20 @@ def monitoring_log_rows(checked_at: dt.datetime, row_count: DataFrame | None = N
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def poll_outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """Per route and UTC day of the poll: how many polls failed, were unparsable,
+    had no vehicles or had vehicles, and the vehicle entries received.
+
+    Input is one row per distinct poll (``poll_outcomes``); the counts are a
+    single hash aggregate with map-side partial results.
+    """
+    o = F.col("outcome")
+    return outcomes.groupBy("route_id", F.to_date("polled_at").alias("poll_date")).agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count_if(o == "failed").alias("failed"),
+        F.count_if(o == "unparsable").alias("unparsable"),
+        F.count_if(o == "no_vehicles").alias("no_vehicles"),
+        F.count_if(o == "vehicles").alias("with_vehicles"),
+        F.sum("vehicle_entries").cast("bigint").alias("vehicle_entries"))

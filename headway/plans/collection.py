@@ -101,3 +101,11 @@ def conform_positions(spark: SparkSession, root: str) -> DataFrame:
                            good_path)
     bad = overwrite_table(classified.where(F.col("reject_reason").isNotNull()), bad_path)
     return good.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(bad)
+
+
+def poll_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily poll outcomes per route, to tell failed collection from routes with no buses."""
+    from headway.operators.monitoring import poll_outcome_summary as summarize
+
+    st = Study(spark, root)
+    return summarize(realtime.poll_outcomes(response_scan(spark, f"{st.root}/siri_responses.parquet")))

@@ -21,6 +21,7 @@ JOBS = {
     "collect_positions": collection.collect_positions,
     "rejected_vehicles": collection.rejected_vehicles,
     "poll_outcomes": collection.poll_outcomes,
+    "poll_outcome_summary": collection.poll_outcome_summary,
     "conform_positions": collection.conform_positions,
     "stream_positions": streams.stream_positions,
     "stream_route_activity": streams.stream_route_activity,

@@ -25,8 +25,16 @@ def _window(as_of: dt.datetime, hours: int = 24):
 
 
 def _in_window(positions: DataFrame, as_of: dt.datetime, hours: int = 24) -> DataFrame:
+    """Rows with ``collected_at`` in the window. A history partitioned by
+    ``collected_date`` is also filtered on the partition column, so only the
+    window's date partitions are listed and read."""
     lo, hi = _window(as_of, hours)
-    return positions.where((F.col("collected_at") >= lo) & (F.col("collected_at") < hi))
+    rows = positions.where((F.col("collected_at") >= lo) & (F.col("collected_at") < hi))
+    if "collected_date" in positions.columns:
+        start = (as_of - dt.timedelta(hours=hours)).astimezone(dt.timezone.utc).date()
+        end = as_of.astimezone(dt.timezone.utc).date()
+        rows = rows.where(F.col("collected_date").between(F.lit(start), F.lit(end)))
+    return rows
 
 
 def check_row_count(positions: DataFrame, active: DataFrame, as_of: dt.datetime,

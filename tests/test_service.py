@@ -115,3 +115,17 @@ def test_direction_frequency_null_group(spark):
     got = {(r.route_id, r.direction_ref): r.frequency
            for r in service.direction_frequency(df).collect()}
     assert got == {("A", "0"): pytest.approx(0.5), ("A", None): pytest.approx(0.5)}
+
+
+def test_checks_prune_date_partitions(spark, tmp_path, capsys):
+    t = AS_OF - dt.timedelta(hours=2)
+    df = positions(spark, [("A", "v", t), ("A", "v", t - dt.timedelta(days=3))]).withColumn(
+        "collected_date", F.to_date("collected_at"))
+    df.write.partitionBy("collected_date").parquet(str(tmp_path / "history"))
+    stored = spark.read.parquet(str(tmp_path / "history"))
+    active = spark.createDataFrame([("A",)], "route_id string")
+    checked = monitoring.check_row_count(stored, active, AS_OF)
+    assert checked.first().rows == 1
+    checked.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(collected_date" in plan

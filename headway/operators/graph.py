@@ -213,21 +213,26 @@ class _Graph:
 
 def _local_moves(g: _Graph, comm: DataFrame, resolution: float, max_rounds: int,
                  subsets: int, patience: int) -> tuple[DataFrame, bool]:
+    """Rounds of moves until no node of any subset wants to move (a local
+    optimum) or ``patience`` rounds in a row brought no accepted gain."""
     q = g.modularity(comm, resolution)
-    moved_any, idle = False, 0
+    moved_any, idle, still = False, 0, 0
     for r in range(max_rounds):
         cand, stats = materialize(g.move_round(comm, resolution, r, subsets),
                                   moved=F.count_if("moved"))
         cand = cand.select("node", "c")
         if not stats["moved"]:
-            idle += 1
+            idle, still = idle + 1, still + 1
         else:
+            still = 0
             q_new = g.modularity(cand, resolution)
             if q_new > q + 1e-12:
                 comm, q, moved_any, idle = cand, q_new, True, 0
                 continue
             idle += 1
-        if idle >= patience:
+        # a whole epoch (every hash subset once, same seed) without any wanted move
+        settled = still >= subsets and (r + 1) % subsets == 0
+        if settled or idle >= patience:
             break
     return comm, moved_any
 

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-
+# Fields of one vehicle journey the jobs read.
 _JOURNEY = T.StructType([
     T.StructField("VehicleRef", T.StringType()),
     T.StructField("DirectionRef", T.StringType()),

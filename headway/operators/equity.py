@@ -149,3 +149,20 @@ def tract_stop_service(tracts: DataFrame, located: DataFrame, frequency: DataFra
         per, "tract_id", "left").select(
         "tract_id", "transit_dependent", "interborough_commute_pct",
         F.coalesce("stop_count", F.lit(0)).cast("bigint").alias("stop_count"), "mean_frequency")
+
+
+def dependent_stop_service_gaps(located: DataFrame, counts: DataFrame, tracts: DataFrame,
+                                layers=("subway", "school", "fqhc", "library", "park",
+                                        "social_services")) -> DataFrame:
+    """``(stop_id, tract_id, layer)`` for each stop in a transit-dependent tract and
+    each service layer it has none of within walking distance.
+
+    The per-stop counts are unpivoted with an array of structs (no join per
+    layer); the tract flag comes from a join on the tract key.
+    """
+    dependent = tracts.where(F.col("transit_dependent")).select("tract_id")
+    stops_in = located.join(dependent, "tract_id").select("stop_id", "tract_id")
+    stacked = counts.select("stop_id", F.inline(F.array(*[
+        F.struct(F.lit(layer).alias("layer"), F.col(f"{layer}_count").alias("n")) for layer in layers])))
+    return stops_in.join(stacked.where(F.col("n") == 0), "stop_id").select("stop_id", "tract_id",
+                                                                         "layer")

@@ -62,3 +62,9 @@ def recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` subjects in each of the five recommendation categories."""
     st = Study(spark, root)
     return rank_recommendations(st.stop_tiers, st.overlay, st.tract_service, st.network_diff, k)
+
+
+def dependent_stop_service_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Service layers missing within 400 m of stops in transit-dependent tracts."""
+    st = Study(spark, root)
+    return equity.dependent_stop_service_gaps(st.stop_tracts, st.amenity_counts, st.census)

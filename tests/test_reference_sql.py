@@ -49,6 +49,7 @@ JOBS = {
     "equity_overlay": equity.equity_overlay,
     "underserved_concentration": equity.underserved_concentration,
     "tract_stop_service": equity.tract_stop_service,
+    "dependent_stop_service_gaps": equity.dependent_stop_service_gaps,
     "recommendations": equity.recommendations,
     "check_row_count": health.check_row_count,
     "check_gaps": health.check_gaps,

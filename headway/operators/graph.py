@@ -239,7 +239,7 @@ def _local_moves(g: _Graph, comm: DataFrame, resolution: float, max_rounds: int,
 
 def _communities(edges: DataFrame, resolution: float, refine: bool, max_levels: int,
                  max_rounds: int, subsets: int) -> DataFrame:
-    g = _Graph.from_edges(edges)
+    g = base = _Graph.from_edges(edges)
     membership = cut_lineage(g.nodes.select(F.col("node").alias("stop_id"),
                                             F.col("node").alias("c")))
     comm = g.nodes.select("node", F.col("node").alias("c"))
@@ -269,7 +269,6 @@ def _communities(edges: DataFrame, resolution: float, refine: bool, max_levels:
         membership = membership.join(comm.withColumnRenamed("c", "c2"),
                                      membership["c"] == comm["node"]).select(
             "stop_id", F.col("c2").alias("c"))
-        base = _Graph.from_edges(edges)
         membership = base.split_disconnected(membership.withColumnRenamed("stop_id", "node")) \
             .withColumnRenamed("node", "stop_id")
     return numbered(membership, "c", "community_id")

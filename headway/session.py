@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import uuid
@@ -65,8 +66,44 @@ def materialize(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         kept.count()
         return kept, (obs.get if obs else {})
     path = f"{root.rstrip('/')}/headway-tables/{uuid.uuid4().hex}"
+    if not _stored:
+        atexit.register(_release_all, spark)
+    _stored.add(path)
     observed.write.parquet(path)
-    return spark.read.parquet(path), (obs.get if obs else {})
+    kept = spark.read.schema(observed.schema).parquet(path)
+    kept.stored_at = path
+    return kept, (obs.get if obs else {})
+
+
+#: Folders of intermediate tables that this process wrote and has not yet deleted.
+_stored: set[str] = set()
+
+
+def release(*frames: DataFrame | None) -> None:
+    """Delete the stored rows of frames from ``cut_lineage`` or ``materialize``.
+
+    Call it once neither a later step nor a returned DataFrame reads them.
+    Other frames, and ``None``, are left alone. What a returned DataFrame still
+    reads is deleted when the process ends.
+    """
+    for df in frames:
+        path = getattr(df, "stored_at", None)
+        if path in _stored:
+            _delete(df.sparkSession, path)
+        elif df is not None and df.storageLevel != StorageLevel.NONE:
+            df.unpersist()
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    _stored.discard(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _release_all(spark: SparkSession) -> None:
+    if spark.sparkContext._jsc is not None:
+        for path in list(_stored):
+            _delete(spark, path)
 
 
 def warehouse_dir(spark: SparkSession) -> str:

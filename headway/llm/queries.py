@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.languages import fit_languages, identify_languages
+from headway.llm.near_copies import near_copies
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +29,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
     model = fit_languages(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with nearly the same text."""
+    return near_copies(_table(spark, root, "documents"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.contamination import find_benchmark_passages
 from headway.llm.languages import fit_languages, identify_languages
 from headway.llm.near_copies import near_copies
 
@@ -34,3 +35,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return near_copies(_table(spark, root, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is benchmark text, and a digest of the items found."""
+    found = find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    items = F.concat_ws(",", F.array_sort("items"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))

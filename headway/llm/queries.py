@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from headway.llm.contamination import find_benchmark_passages
 from headway.llm.languages import fit_languages, identify_languages
 from headway.llm.near_copies import near_copies
+from headway.llm.personal import find_personal_data
+from headway.llm.secrets import find_secrets
+from headway.llm.spans import count_of, listed, plain
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +46,20 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     items = F.concat_ws(",", F.array_sort("items"))
     return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the plain ones, and all places."""
+    found = find_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+    return _span_report(found, "secrets", ["assign", "access", "hex"])
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the plain ones, and all places."""
+    found = find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+    return _span_report(found, "personal", ["email", "ip", "card", "phone"])
+
+
+def _span_report(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
+    return found.select("doc_id", *[count_of(plain(spans), kind).alias(f"n_{kind}") for kind in kinds],
+                        F.sha2(listed(plain(spans)), 256).alias("base_sha256"), listed(F.col(spans)).alias("spans"))

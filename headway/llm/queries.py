@@ -7,12 +7,15 @@ source), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic) and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.contamination import find_benchmark_passages
 from headway.llm.languages import fit_languages, identify_languages
 from headway.llm.near_copies import near_copies
+from headway.llm.packing import pack_documents
 from headway.llm.personal import find_personal_data
 from headway.llm.secrets import find_secrets
 from headway.llm.spans import count_of, listed, plain
@@ -63,3 +66,11 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def _span_report(found: DataFrame, spans: str, kinds: list[str]) -> DataFrame:
     return found.select("doc_id", *[count_of(plain(spans), kind).alias(f"n_{kind}") for kind in kinds],
                         F.sha2(listed(plain(spans)), 256).alias("base_sha256"), listed(F.col(spans)).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 4096 tokens.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return pack_documents(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

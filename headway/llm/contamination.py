@@ -8,10 +8,11 @@ with its own pass over the documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,8 +73,17 @@ def _lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
 
-def _finder(docs: DataFrame, items: list[tuple[str, str]]):
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def _finders(benchmark: DataFrame, slice_bytes: int) -> Iterator[Callable]:
+    """An Arrow function for each slice of the benchmark."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = -(-size // slice_bytes) or 1
+    for k in range(slices):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).distinct().orderBy("item_id", "text")
+        yield _finder(benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in part.collect()]))
+
+
+def _finder(shared: Broadcast) -> Callable:
     place = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 
     @F.arrow_udf(T.StructType([T.StructField("n_words", T.LongType()), T.StructField("hits", T.ArrayType(place)),
@@ -112,15 +122,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes:
     in order; ``items`` the distinct ``item_id`` found, as strings. Null texts have no
     words. Items with a null ``item_id`` still hit, but are not named.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = -(-size // slice_bytes) or 1
-    passes = []
-    for k in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k)
-        found = _finder(docs, [tuple(r) for r in part.distinct().orderBy("item_id", "text").collect()])
-        passes.append(docs.select("doc_id", found("text").alias("_found")).select("doc_id", "_found.*"))
-    if slices > 1:
+    passes = [docs.select("doc_id", found("text").alias("_found")).select("doc_id", "_found.*") for found in _finders(benchmark, slice_bytes)]
+    if len(passes) > 1:
         every = passes[0]
         for one in passes[1:]:
             every = every.unionByName(one)
@@ -129,10 +132,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes:
     return passes[0].withColumn("hits", F.array_sort(F.array_distinct("hits"))).withColumn("items", F.array_compact(F.array_distinct("items")))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    found = find_benchmark_passages(docs, benchmark).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*[quoted(c) for c in docs.columns])
+    for found in _finders(benchmark, slice_bytes):
+        docs = docs.where(F.size(found("text")["hits"]) == 0)
+    return docs
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,64 +28,138 @@ from headway.llm.words import BY_SPACE, Words, scan, text_chunks
 from headway.session import materialize
 
 SALTS = 256
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 1 << 21
+
+
+def _kinds() -> np.ndarray:
+    kinds = np.zeros(256, np.uint8)
+    for b in range(0x21, 0x80):
+        kinds[b] = _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _SIGN
+    return kinds
+
+
+_LETTER, _DIGIT, _SIGN = 1, 2, 3
+_KINDS = _kinds()
+
+
+def part_cuts(data: np.ndarray) -> np.ndarray:
+    """Bytes before which letters, digits and signs part; not where an apostrophe may belong to letters after it."""
+    kind = _KINDS[data]
+    # the two bytes of accented Latin letters, U+00C0 to U+027F but for the signs × and ÷,
+    # and for İ, whose lower case ends in a mark
+    lead = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xC9))
+    lead = lead[((data[lead] != 0xC3) | (data[lead + 1] & 0xDF != 0x97)) & ((data[lead] != 0xC4) | (data[lead + 1] != 0xB0))]
+    kind[lead] = kind[lead + 1] = _LETTER
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & ((data[:-1] != 0x27) | (kind[1:] != _LETTER))
+    return cuts
 
 
 class WordEncoder:
-    """Token ids of texts, encoding each distinct word once.
+    """Token ids of texts, encoding each distinct run of letters, digits or signs once.
 
-    For tokenizers that never join or look across white space: a text's ids are
-    those of its words in turn.
+    For tokenizers that lower-case, drop white space and never join letters,
+    digits and signs: a text's ids are those of its runs in turn. Texts that
+    hold one of the tokenizer's own marks are encoded whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.marks = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        whole, parts = (tokenizer.encode(x, is_pretokenized=isinstance(x, list), add_special_tokens=False).ids
+                        for x in ("Ab1, it's \u00e9\n2c.", ["ab", "1", ",", "it", "'s", "\u00e9", "2", "c", "."]))
+        if whole != parts:
+            raise ValueError("the tokenizer looks across words, or at capitals")
         self._forget()
 
     def _forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.first = self.count = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.slots = np.full(2 * _KNOWN_WORDS, -1, np.int32)
+        self.known = 0
+        self.keys = np.zeros(_KNOWN_WORDS, np.uint64)
+        self.first, self.count = np.zeros(_KNOWN_WORDS, np.int64), np.zeros(_KNOWN_WORDS, np.int32)
+        self.ids, self.used = np.zeros(4 * _KNOWN_WORDS, np.uint32), 0
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """Numbers of known words, -1 for others: each is in the first free slot from its hash on."""
+        at = (keys % np.uint64(len(self.slots))).astype(np.int64)
+        found = self.slots[at]
+        open_ = np.flatnonzero((found >= 0) & (self.keys[found] != keys))
+        while len(open_):
+            at[open_] = (at[open_] + 1) % len(self.slots)
+            found[open_] = self.slots[at[open_]]
+            open_ = open_[(found[open_] >= 0) & (self.keys[found[open_]] != keys[open_])]
+        return found
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        if len(self.keys) > _KNOWN_WORDS:
-            self._forget()
-        ids, owner = [], []
+        numbers = np.arange(self.known, self.known + len(keys), dtype=np.int32)
         for at in range(0, len(words), 4096):
             coded = self.tokenizer.encode(words[at : at + 4096], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(coded.ids, np.uint32))
-            owner.append(np.array(coded.word_ids, np.int64) + at)
-        count = np.bincount(np.concatenate(owner), minlength=len(words))
-        first = np.concatenate([[0], np.cumsum(count)[:-1]]) + len(self.ids)
-        order = np.argsort(np.concatenate([self.keys, keys]))
-        self.keys, self.first, self.count = (np.concatenate(x)[order] for x in ((self.keys, keys), (self.first, first), (self.count, count)))
-        self.ids = np.concatenate([self.ids, *ids])
+            ids = np.array(coded.ids, np.uint32)
+            count = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words[at : at + 4096]))
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) // 2 + len(ids), np.uint32)])
+            self.ids[self.used : self.used + len(ids)] = ids
+            own = numbers[at : at + 4096]
+            self.count[own] = count
+            self.first[own] = self.used + np.cumsum(count) - count
+            self.used += len(ids)
+        self.keys[numbers] = keys
+        self.known += len(keys)
+        at = (keys % np.uint64(len(self.slots))).astype(np.int64)
+        while len(numbers):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = numbers[free]
+            left = self.slots[at] != numbers
+            numbers, at = numbers[left], (at[left] + 1) % len(self.slots)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and for each text, and one past the last, where its ids begin."""
-        keys, index, inverse = np.unique(words.key, return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys, assume_unique=True)
-        if len(self.keys) + new.sum() > _KNOWN_WORDS:
-            self._forget()
-            new[:] = True
-        if new.any():
-            self._learn(keys[new], [words.data[words.start[i] : words.end[i]].tobytes().decode() for i in index[new]])
-        at = np.searchsorted(self.keys, keys)[inverse]
-        count = self.count[at]
+        found = self._find(words.key)
+        if (found < 0).any():
+            missing = np.flatnonzero(found < 0)
+            keys, index = np.unique(words.key[missing], return_index=True)
+            if self.known + len(keys) > _KNOWN_WORDS:
+                self._forget()
+                missing = np.arange(len(words))
+                keys, index = np.unique(words.key, return_index=True)
+            data = words.data.tobytes()
+            self._learn(keys, [data[words.start[i] : words.end[i]].decode() for i in missing[index]])
+            found[missing] = self._find(words.key[missing])
+        count = self.count[found]
         stop = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.repeat(self.first[at] - stop[:-1], count) + np.arange(stop[-1])]
+        ids = self.ids[np.repeat(self.first[found] - stop[:-1], count) + np.arange(stop[-1])]
         return ids, stop[words.first]
 
+    def texts(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
+        ids, cut = self.encode(scan(data, offsets, BY_SPACE, lower=True, cuts=part_cuts(data)))
+        low = data.tobytes().lower()
+        marked = any(mark in low for mark in self.marks)
+        for k, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
+            own = low[offsets[k] : offsets[k + 1]] if marked else b""
+            if any(mark in own for mark in self.marks):
+                text = data[offsets[k] : offsets[k + 1]].tobytes().decode()
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            else:
+                yield ids[a:b]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return WordEncoder(Tokenizer.from_str(tokenizer))
+
 
-def _pieces(tokenizer: str, length: int, end_id: int, keep_ids: bool):
+def _pieces(tokenizer: Broadcast, length: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Tokenizer.from_str(tokenizer))
+        encoder = _encoder(tokenizer.value)
         for batch in batches:
             for at, data, offsets in text_chunks(batch.column(1)):
-                ids, cut = encoder.encode(scan(data, offsets, BY_SPACE))
                 rows = []
-                for doc, a, b in zip(batch.column(0)[at : at + len(offsets) - 1].to_pylist(), cut[:-1], cut[1:]):
-                    own = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
+                for doc, ids in zip(batch.column(0)[at : at + len(offsets) - 1].to_pylist(), encoder.texts(data, offsets)):
+                    own = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for start in range(0, len(own), length):
                         piece = own[start : start + length].tobytes()
                         rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), len(own), piece if keep_ids else None))
@@ -130,7 +206,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
     ``keep_ids``, ``ids``, the numbers themselves. Every row of ``docs`` is packed, repeated ones too; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces, _ = materialize(docs.mapInArrow(_pieces(Path(tokenizer_file).read_text(), length, end_id, keep_ids),
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
+    pieces, _ = materialize(docs.mapInArrow(_pieces(tokenizer, length, end_id, keep_ids),
                                             "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"))
     pieces = pieces if keep_ids else pieces.drop("ids")
     # pieces of one length may be very many: they are ranked in shares, each behind the shares before it

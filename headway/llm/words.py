@@ -95,8 +95,8 @@ def text_chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int
         at = to
 
 
-def scan(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, lower: bool = False) -> Words:
-    """Cut texts into words; with ``lower``, A-Z count as a-z."""
+def scan(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, lower: bool = False, cuts: np.ndarray | None = None) -> Words:
+    """Cut texts into words; with ``lower``, A-Z count as a-z; ``cuts`` marks bytes before which words also part."""
     rows = len(offsets) - 1
     if lower:
         data = np.where((data >= 65) & (data <= 90), data | 32, data)
@@ -107,6 +107,9 @@ def scan(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, lower: bool
     begins, ends = within.copy(), within.copy()
     begins[1:] &= ~within[:-1]
     ends[:-1] &= ~within[1:]
+    if cuts is not None:
+        begins |= cuts & within
+        ends[:-1] |= cuts[1:] & within[:-1]
     # a text's last and first words are apart even where no separator stands between two texts
     edge = offsets[:-1][np.diff(offsets) > 0]
     begins[edge] = within[edge]

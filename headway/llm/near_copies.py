@@ -9,8 +9,9 @@ are equal: every subset of two parts gives a signature, and linked sets share
 one. Further groups make up for parts that are empty in both sets.
 
 Signatures are shuffled packed, eight bytes each, and leave their task only as
-pairs of a document with the smallest document that shares a signature with it. Documents with
-the same smallest one are then compared exactly, in blocks.
+pairs of a document with the smallest document that shares a signature with it.
+Among documents with the same smallest one, counts of shingles by hash range
+show which differ too much to be linked. The texts of the others are compared exactly, in blocks.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from headway.session import materialize, release
 SHINGLE = 5
 PERCENT = 80
 BLOCK = 1024
+RANGES = 128
 _INDEX_BITS = np.uint64(20)
+_INDEX = np.uint64((1 << 20) - 1)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -84,6 +87,11 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(of)
 
 
+def range_counts(values: np.ndarray) -> np.ndarray:
+    """Shingles in each of 128 ranges of hashes, up to 255. Sets differ at least by the sum of the differences."""
+    return np.minimum(np.bincount((values >> np.uint64(57)).astype(np.int64), minlength=RANGES), 255).astype(np.uint8)
+
+
 def _packed(buckets: int):
     """Per batch of documents and bucket, its signatures and whole-set hashes as bytes."""
 
@@ -98,10 +106,11 @@ def _packed(buckets: int):
                 # documents without words are alone: each is its own set
                 whole[sizes == 0, 0] = mixed(ids[sizes == 0].astype(np.uint64))
                 records = np.stack([ids.astype(np.uint64), sizes.astype(np.uint64), whole[:, 0], whole[:, 1]], axis=1)
+                records = np.concatenate([records, np.stack([range_counts(s) for s in sets]).view(np.uint64)], axis=1)
                 full = np.flatnonzero(sizes)
                 keys, of = signatures([sets[i] for i in full]) if len(full) else (np.zeros(0, np.uint64), np.zeros(0, int))
                 entries = keys >> _INDEX_BITS << _INDEX_BITS | full[of].astype(np.uint64) if len(full) else keys
-                yield _dealt(buckets, entries, (keys & np.uint64(0xFFFFF)) * np.uint64(buckets) >> _INDEX_BITS, ids, records)
+                yield _dealt(buckets, entries, (keys & _INDEX) * np.uint64(buckets) >> _INDEX_BITS, ids, records)
 
     return run
 
@@ -114,10 +123,16 @@ def _dealt(buckets: int, entries: np.ndarray, to: np.ndarray, ids: np.ndarray, r
     order = np.argsort(to.astype(np.uint32), kind="stable")
     cut = np.searchsorted(to[order], np.arange(buckets + 1))
     entries = entries[order]
+    shares = []
+    for a, b in zip(cut[:-1], cut[1:]):
+        # each bucket gets the ids of its own documents only, and entries number those
+        own, number = np.unique(entries[a:b] & _INDEX, return_inverse=True)
+        entries[a:b] = entries[a:b] >> _INDEX_BITS << _INDEX_BITS | number.astype(np.uint64)
+        shares.append(ids[own.astype(np.int64)].tobytes())
     goes = (records[:, 2] % np.uint64(buckets)).astype(np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array(range(buckets), pa.int32()), pa.array([entries[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary()),
-         pa.array([ids.tobytes()] * buckets, pa.binary()), pa.array([records[goes == k].tobytes() for k in range(buckets)], pa.binary())],
+         pa.array(shares, pa.binary()), pa.array([records[goes == k].tobytes() for k in range(buckets)], pa.binary())],
         ["bucket", "entries", "ids", "records"])
 
 
@@ -127,7 +142,7 @@ def _met(rows: pa.Table) -> pa.Table:
     for entries, ids in zip(rows.column("entries"), rows.column("ids")):
         entry = np.frombuffer(entries.as_buffer(), np.uint64)
         keys.append(entry >> _INDEX_BITS)
-        docs.append(np.frombuffer(ids.as_buffer(), np.int64)[(entry & np.uint64((1 << 20) - 1)).astype(np.int64)])
+        docs.append(np.frombuffer(ids.as_buffer(), np.int64)[(entry & _INDEX).astype(np.int64)])
     key, doc = np.concatenate(keys), np.concatenate(docs)
     del keys, docs
     order = np.argsort(key)
@@ -137,16 +152,31 @@ def _met(rows: pa.Table) -> pa.Table:
     pivot = np.repeat(np.minimum.reduceat(doc, start), length) if len(key) else doc
     shared = np.repeat(length > 1, length) & (pivot != doc)
     pairs = np.unique(np.stack([doc[shared], pivot[shared]], axis=1), axis=0)
-    records = np.frombuffer(b"".join(x.as_py() for x in rows.column("records")), np.uint64).reshape(-1, 4)
+    records = np.frombuffer(b"".join(x.as_py() for x in rows.column("records")), np.uint64).reshape(-1, 4 + RANGES // 8)
     records = records[np.lexsort((records[:, 0].astype(np.int64), records[:, 3], records[:, 2], records[:, 1]))]
     begins = np.ones(len(records), bool)
-    begins[1:] = (records[1:, 1:] != records[:-1, 1:]).any(axis=1)
+    begins[1:] = (records[1:, 1:4] != records[:-1, 1:4]).any(axis=1)
     first = records[:, 0].astype(np.int64)[begins][np.cumsum(begins) - 1] if len(records) else np.zeros(0, np.int64)
     return pa.table({
         "doc_id": np.concatenate([records[:, 0].astype(np.int64), pairs[:, 0]]),
         "first": np.concatenate([first, pairs[:, 1]]),
         "n_shingles": pa.array(np.concatenate([records[:, 1].astype(np.int64), np.zeros(len(pairs), np.int64)]),
-                               mask=np.arange(len(records) + len(pairs)) >= len(records))})
+                               mask=np.arange(len(records) + len(pairs)) >= len(records)),
+        "counts": pa.array([r.tobytes() for r in records[:, 4:]] + [None] * len(pairs), pa.binary())})
+
+
+def _near(rows: pa.Table) -> pa.Table:
+    """Of one block, the documents that may be linked with another one, under the first of those they may be linked with."""
+    ids, sizes = rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy()
+    counts = np.frombuffer(b"".join(x.as_py() for x in rows.column("counts")), np.uint8).reshape(-1, RANGES).astype(np.int16)
+    most = (sizes[:, None] + sizes[None, :]) * (100 - PERCENT) // (100 + PERCENT)
+    near = np.stack([np.abs(counts - own).sum(axis=1) for own in counts]) <= most
+    links = forest(ids, near)
+    found = links + [(root, root) for root in sorted({root for _, root in links})]
+    first = rows.column("first")[0].as_py()
+    return pa.table({"doc_id": pa.array([x[0] for x in found], pa.int64()), "root": pa.array([x[1] for x in found], pa.int64()),
+                     "first": pa.array([first] * len(found), pa.int64()), "low": pa.array([rows.column("low")[0].as_py()] * len(found), pa.int64()),
+                     "high": pa.array([rows.column("high")[0].as_py()] * len(found), pa.int64())})
 
 
 def _linked(rows: pa.Table) -> pa.Table:
@@ -181,18 +211,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.mapInArrow(_packed(buckets), "bucket int, entries binary, ids binary, records binary")
-    met, _ = materialize(packed.groupBy("bucket").applyInArrow(_met, "doc_id long, first long, n_shingles long"))
+    met, _ = materialize(packed.groupBy("bucket").applyInArrow(_met, "doc_id long, first long, n_shingles long, counts binary"))
     members = met.where("n_shingles is not null")
     # copies of one set share all signatures, so the first of them stands for all
-    firsts = members.where("doc_id = first").select("doc_id")
-    pairs = met.where("n_shingles is null").select("doc_id", "first").distinct().join(firsts, "doc_id", "left_semi")
+    firsts = members.where("doc_id = first").drop("first")
+    pairs = met.where("n_shingles is null").select("doc_id", "first").distinct().join(firsts.select("doc_id"), "doc_id", "left_semi")
     heads = pairs.groupBy("first").agg(F.ceil((F.count(F.lit(1)) + 1) / BLOCK).alias("blocks"))
     # a large group is compared block against block, in as many tasks
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
     cells = (pairs.unionByName(heads.select(F.col("first").alias("doc_id"), "first")).join(heads, "first")
              .select("doc_id", "first", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
              .select("doc_id", "first", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    links = cells.join(docs, "doc_id").groupBy("first", "low", "high").applyInArrow(_linked, "a long, b long")
+    near = cells.join(firsts, "doc_id").groupBy("first", "low", "high").applyInArrow(_near, "doc_id long, root long, first long, low long, high long")
+    links = near.join(docs, "doc_id").groupBy("first", "low", "high", "root").applyInArrow(_linked, "a long, b long")
     reached = components(links)
     result, _ = materialize(members.join(reached, members["first"] == reached["id"], "left")
                             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))

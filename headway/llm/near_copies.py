@@ -30,7 +30,6 @@ from headway.session import materialize, release
 SHINGLE = 5
 PERCENT = 80
 BLOCK = 1024
-RANGES = 128
 _INDEX_BITS = np.uint64(20)
 _INDEX = np.uint64((1 << 20) - 1)
 
@@ -87,9 +86,15 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(of)
 
 
+def ranges(size: int) -> int:
+    """Hash ranges to count a set's shingles in: a power of two, so many that unlike sets show."""
+    return 1 << max(7, (size // 8).bit_length())
+
+
 def range_counts(values: np.ndarray) -> np.ndarray:
-    """Shingles in each of 128 ranges of hashes, up to 255. Sets differ at least by the sum of the differences."""
-    return np.minimum(np.bincount((values >> np.uint64(57)).astype(np.int64), minlength=RANGES), 255).astype(np.uint8)
+    """Shingles in each range of hashes, up to 255. Sets differ at least by the sum of the differences."""
+    bits = ranges(len(values)).bit_length() - 1
+    return np.minimum(np.bincount((values >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
 
 
 def _packed(buckets: int):
@@ -106,11 +111,11 @@ def _packed(buckets: int):
                 # documents without words are alone: each is its own set
                 whole[sizes == 0, 0] = mixed(ids[sizes == 0].astype(np.uint64))
                 records = np.stack([ids.astype(np.uint64), sizes.astype(np.uint64), whole[:, 0], whole[:, 1]], axis=1)
-                records = np.concatenate([records, np.stack([range_counts(s) for s in sets]).view(np.uint64)], axis=1)
+                counts = [range_counts(s).tobytes() for s in sets]
                 full = np.flatnonzero(sizes)
                 keys, of = signatures([sets[i] for i in full]) if len(full) else (np.zeros(0, np.uint64), np.zeros(0, int))
                 entries = keys >> _INDEX_BITS << _INDEX_BITS | full[of].astype(np.uint64) if len(full) else keys
-                yield _dealt(buckets, entries, (keys & _INDEX) * np.uint64(buckets) >> _INDEX_BITS, ids, records)
+                yield _dealt(buckets, entries, (keys & _INDEX) * np.uint64(buckets) >> _INDEX_BITS, ids, records, counts)
 
     return run
 
@@ -119,7 +124,7 @@ def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
 
 
-def _dealt(buckets: int, entries: np.ndarray, to: np.ndarray, ids: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+def _dealt(buckets: int, entries: np.ndarray, to: np.ndarray, ids: np.ndarray, records: np.ndarray, counts: list[bytes]) -> pa.RecordBatch:
     order = np.argsort(to.astype(np.uint32), kind="stable")
     cut = np.searchsorted(to[order], np.arange(buckets + 1))
     entries = entries[order]
@@ -132,8 +137,9 @@ def _dealt(buckets: int, entries: np.ndarray, to: np.ndarray, ids: np.ndarray, r
     goes = (records[:, 2] % np.uint64(buckets)).astype(np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array(range(buckets), pa.int32()), pa.array([entries[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary()),
-         pa.array(shares, pa.binary()), pa.array([records[goes == k].tobytes() for k in range(buckets)], pa.binary())],
-        ["bucket", "entries", "ids", "records"])
+         pa.array(shares, pa.binary()), pa.array([records[goes == k].tobytes() for k in range(buckets)], pa.binary()),
+         pa.array([b"".join(counts[i] for i in np.flatnonzero(goes == k)) for k in range(buckets)], pa.binary())],
+        ["bucket", "entries", "ids", "records", "counts"])
 
 
 def _met(rows: pa.Table) -> pa.Table:
@@ -152,23 +158,28 @@ def _met(rows: pa.Table) -> pa.Table:
     pivot = np.repeat(np.minimum.reduceat(doc, start), length) if len(key) else doc
     shared = np.repeat(length > 1, length) & (pivot != doc)
     pairs = np.unique(np.stack([doc[shared], pivot[shared]], axis=1), axis=0)
-    records = np.frombuffer(b"".join(x.as_py() for x in rows.column("records")), np.uint64).reshape(-1, 4 + RANGES // 8)
-    records = records[np.lexsort((records[:, 0].astype(np.int64), records[:, 3], records[:, 2], records[:, 1]))]
+    records = np.frombuffer(b"".join(x.as_py() for x in rows.column("records")), np.uint64).reshape(-1, 4)
+    counts = b"".join(x.as_py() for x in rows.column("counts"))
+    stop = np.cumsum([ranges(int(size)) for size in records[:, 1]])
+    order = np.lexsort((records[:, 0].astype(np.int64), records[:, 3], records[:, 2], records[:, 1]))
+    records, counts = records[order], [counts[stop[i] - ranges(int(records[i, 1])) : stop[i]] for i in order]
     begins = np.ones(len(records), bool)
-    begins[1:] = (records[1:, 1:4] != records[:-1, 1:4]).any(axis=1)
+    begins[1:] = (records[1:, 1:] != records[:-1, 1:]).any(axis=1)
     first = records[:, 0].astype(np.int64)[begins][np.cumsum(begins) - 1] if len(records) else np.zeros(0, np.int64)
     return pa.table({
         "doc_id": np.concatenate([records[:, 0].astype(np.int64), pairs[:, 0]]),
         "first": np.concatenate([first, pairs[:, 1]]),
         "n_shingles": pa.array(np.concatenate([records[:, 1].astype(np.int64), np.zeros(len(pairs), np.int64)]),
                                mask=np.arange(len(records) + len(pairs)) >= len(records)),
-        "counts": pa.array([r.tobytes() for r in records[:, 4:]] + [None] * len(pairs), pa.binary())})
+        "counts": pa.array(counts + [None] * len(pairs), pa.binary())})
 
 
 def _near(rows: pa.Table) -> pa.Table:
     """Of one block, the documents that may be linked with another one, under the first of those they may be linked with."""
     ids, sizes = rows.column("doc_id").to_numpy(), rows.column("n_shingles").to_numpy()
-    counts = np.frombuffer(b"".join(x.as_py() for x in rows.column("counts")), np.uint8).reshape(-1, RANGES).astype(np.int16)
+    counts = [np.frombuffer(x.as_py(), np.uint8) for x in rows.column("counts")]
+    fewest = min(map(len, counts))
+    counts = np.stack([np.minimum(c.reshape(fewest, -1).sum(axis=1), 255) for c in counts]).astype(np.int16)
     most = (sizes[:, None] + sizes[None, :]) * (100 - PERCENT) // (100 + PERCENT)
     near = np.stack([np.abs(counts - own).sum(axis=1) for own in counts]) <= most
     links = forest(ids, near)
@@ -210,7 +221,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.mapInArrow(_packed(buckets), "bucket int, entries binary, ids binary, records binary")
+    packed = docs.mapInArrow(_packed(buckets), "bucket int, entries binary, ids binary, records binary, counts binary")
     met, _ = materialize(packed.groupBy("bucket").applyInArrow(_met, "doc_id long, first long, n_shingles long, counts binary"))
     members = met.where("n_shingles is not null")
     # copies of one set share all signatures, so the first of them stands for all

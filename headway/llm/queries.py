@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from headway.llm.contamination import find_benchmark_passages
 from headway.llm.languages import fit_languages, identify_languages
 from headway.llm.near_copies import near_copies
+from headway.llm.nearest import nearest
 from headway.llm.packing import pack_documents
 from headway.llm.personal import find_personal_data
 from headway.llm.secrets import find_secrets
+from headway.llm.sharding import assign_shards
 from headway.llm.spans import count_of, listed, plain
 
 
@@ -74,3 +76,20 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     return pack_documents(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents dealt into shards of at most 64 MB of text."""
+    return assign_shards(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product.
+
+    Components are scaled by 64 and rounded down, so that scores are exact. An
+    embedding that is null, or holds a null or a number that is not finite, takes no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = _table(spark, root, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"))

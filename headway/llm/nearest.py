@@ -9,7 +9,7 @@ shard. Queries that visit the same leaf are scored together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +49,12 @@ def kd_order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Best:
     """The ``k`` best of each query so far: higher scores first, ties to smaller ids."""
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, queries: int, k: int, least: float = np.iinfo(np.int64).min):
+        """``least`` is what no score falls below."""
         self.k = k
-        self.query, self.score, self.id = (np.zeros(0, np.int64) for _ in range(3))
-        self.least = np.full(queries, np.iinfo(np.int64).min)
+        self.query, self.id = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.least = np.full(queries, least)
+        self.score = self.least[:0]
 
     def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
         query, score, ids = (np.concatenate(x) for x in ((self.query, query), (self.score, score), (self.id, ids)))
@@ -65,26 +67,38 @@ class Best:
         self.least[query[full]] = score[order[full]]
 
 
+def visit_best_first(best: Best, bound: np.ndarray, scored: Callable) -> None:
+    """Take groups of candidates into ``best``, each query its most promising group first.
+
+    ``bound`` limits the scores by query and group; ``scored(queries, group)`` gives
+    the candidates' scores by query, their ids, and which of them count.
+    """
+    groups = np.argsort(-bound, axis=1, kind="stable")
+    for step in range(groups.shape[1]):
+        group = groups[:, step]
+        active = np.flatnonzero(bound[np.arange(len(bound)), group] >= best.least)
+        if not len(active):
+            return
+        active = active[np.argsort(group[active], kind="stable")]
+        found = []
+        for queries in np.split(active, np.flatnonzero(np.diff(group[active])) + 1):
+            score, ids, counts = scored(queries, group[queries[0]])
+            q, i = np.nonzero((score >= best.least[queries][:, None]) & counts)
+            found.append((queries[q], score[q, i], ids[i]))
+        best.add(*(np.concatenate(x) for x in zip(*found)))
+
+
 def search(best: Best, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, rows: np.ndarray, cuts: np.ndarray) -> None:
     """Take a shard's vectors, in order of leaf, into the best of each query; ``own`` ids are no result of their query."""
     low = np.minimum.reduceat(rows, cuts[:-1])
     high = np.maximum.reduceat(rows, cuts[:-1])
     bound = product(np.maximum(queries, 0), high) + product(np.minimum(queries, 0), low)
-    leaves = np.argsort(-bound, axis=1, kind="stable")
-    for step in range(leaves.shape[1]):
-        leaf = leaves[:, step]
-        active = np.flatnonzero(bound[np.arange(len(queries)), leaf] >= best.least)
-        if not len(active):
-            return
-        active = active[np.argsort(leaf[active], kind="stable")]
-        groups = np.split(active, np.flatnonzero(np.diff(leaf[active])) + 1)
-        found = []
-        for group in groups:
-            a, b = cuts[leaf[group[0]]], cuts[leaf[group[0]] + 1]
-            score = product(queries[group], rows[a:b])
-            q, i = np.nonzero((score >= best.least[group][:, None]) & (own[group][:, None] != ids[a:b][None, :]))
-            found.append((group[q], score[q, i], ids[a:b][i]))
-        best.add(*(np.concatenate(x) for x in zip(*found)))
+
+    def scored(group: np.ndarray, leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        part = slice(cuts[leaf], cuts[leaf + 1])
+        return product(queries[group], rows[part]), ids[part], own[group][:, None] != ids[part][None, :]
+
+    visit_best_first(best, bound, scored)
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:

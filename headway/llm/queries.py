@@ -21,6 +21,7 @@ from headway.llm.personal import find_personal_data
 from headway.llm.secrets import find_secrets
 from headway.llm.sharding import assign_shards
 from headway.llm.spans import count_of, listed, plain
+from headway.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +94,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     vectors = _table(spark, root, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
     return nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside fold 2 of 4."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    examples = learn_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    scored = score_toxicity(docs.withColumn("held_out", held_out), examples)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")

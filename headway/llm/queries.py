@@ -18,6 +18,7 @@ from headway.llm.near_copies import near_copies
 from headway.llm.nearest import nearest
 from headway.llm.packing import pack_documents
 from headway.llm.personal import find_personal_data
+from headway.llm.repeats import remove_repeats
 from headway.llm.secrets import find_secrets
 from headway.llm.sharding import assign_shards
 from headway.llm.spans import count_of, listed, plain
@@ -103,3 +104,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     examples = learn_toxicity(docs, _table(spark, root, "labels").where(~held_out))
     scored = score_toxicity(docs.withColumn("held_out", held_out), examples)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document an earlier one also says, and a digest of the rest."""
+    return remove_repeats(_table(spark, root, "documents")).drop("kept")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.llm.words import BY_SPACE, Words, rolled, scan, text_chunks
+from headway.llm.words import BY_SPACE, Words, mixed, rolled, scan, text_chunks
 from headway.session import materialize, release
 
 DEPTH = 50
@@ -54,6 +54,7 @@ def _dealt(buckets: int, keys: np.ndarray, rows: np.ndarray, ids: np.ndarray, at
 
 
 _PACKED = "bucket int, keys binary, docs binary, places binary"
+_RETURNED = "home int, docs binary, found binary"
 
 
 def _represented(buckets: int):
@@ -76,12 +77,27 @@ def _read(rows: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows.column(column)])
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    start = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, int)
-    parts = [values[a:b].tobytes() for a, b in zip(start, np.append(start[1:], len(docs)))]
-    return pa.table({"doc_id": pa.array(docs[start], pa.int64()), name: pa.array(parts, pa.binary())})
+def _returned(buckets: int, docs: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Values on their way back to their documents, packed by bucket of documents."""
+    to = (mixed(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    to, start = np.unique(to[order], return_index=True)
+    spans = list(zip(start, np.append(start[1:], len(docs))))
+    return pa.table({"home": pa.array(to, pa.int32()), "docs": pa.array([docs[order][a:b].tobytes() for a, b in spans], pa.binary()),
+                     "found": pa.array([values[order][a:b].tobytes() for a, b in spans], pa.binary())})
+
+
+def _by_document(kind: type):
+    """One row a document, with all its values."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        docs, values = _read(rows, "docs", np.int64), _read(rows, "found", kind)
+        order = np.argsort(docs, kind="stable")
+        ids, start = np.unique(docs[order], return_index=True)
+        parts = [values[order[a:b]].tobytes() for a, b in zip(start, np.append(start[1:], len(docs)))]
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "found": pa.array(parts, pa.binary())})
+
+    return run
 
 
 def _first_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,12 +110,16 @@ def _first_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
     return order, least, most
 
 
-def _in_several(rows: pa.Table) -> pa.Table:
-    """Representatives that more than one document has, by document."""
-    keys, docs = _read(rows, "keys", np.uint64), _read(rows, "docs", np.int64)
-    order, least, most = _first_documents(keys, docs)
-    order = order[least != most]
-    return _by_document(docs[order], keys[order], "shared")
+def _in_several(buckets: int):
+    """Representatives that more than one document has."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        keys, docs = _read(rows, "keys", np.uint64), _read(rows, "docs", np.int64)
+        order, least, most = _first_documents(keys, docs)
+        order = order[least != most]
+        return _returned(buckets, docs[order], keys[order])
+
+    return run
 
 
 def _suffixes(buckets: int):
@@ -110,7 +130,7 @@ def _suffixes(buckets: int):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, offsets in text_chunks(batch.column(1), 8 << 20):
                 words = scan(data, offsets, BY_SPACE)
-                shared = np.unique(np.frombuffer(b"".join(x for row in batch.column(2)[first : first + len(offsets) - 1].to_pylist() for x in row), np.uint64))
+                shared = np.unique(np.frombuffer(b"".join(batch.column(2)[first : first + len(offsets) - 1].to_pylist()), np.uint64))
                 at = windows(words)
                 at = at[np.isin(representatives(words)[at], shared)] if len(at) else at
                 if len(at):
@@ -119,12 +139,16 @@ def _suffixes(buckets: int):
     return run
 
 
-def _repeated(rows: pa.Table) -> pa.Table:
-    """Places of suffixes whose deep node a document with a smaller id also has, by document."""
-    keys, docs, places = (_read(rows, *x) for x in (("keys", np.uint64), ("docs", np.int64), ("places", np.int32)))
-    order, least, _ = _first_documents(keys, docs)
-    order = order[least < docs[order]]
-    return _by_document(docs[order], places[order], "places")
+def _repeated(buckets: int):
+    """Places of suffixes whose deep node a document with a smaller id also has."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        keys, docs, places = (_read(rows, *x) for x in (("keys", np.uint64), ("docs", np.int64), ("places", np.int32)))
+        order, least, _ = _first_documents(keys, docs)
+        order = order[least < docs[order]]
+        return _returned(buckets, docs[order], places[order])
+
+    return run
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +163,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = raw[offsets[i] : offsets[i + 1]].split()
                 if places:
                     cover = np.zeros(len(own) + 1, int)
-                    at = np.frombuffer(b"".join(places), np.int32)
+                    at = np.frombuffer(places, np.int32)
                     np.add.at(cover, at, 1)
                     np.add.at(cover, at + DEPTH, -1)
                     own = [own[k] for k in np.flatnonzero(np.cumsum(cover)[:-1] == 0)]
@@ -161,10 +185,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = docs.mapInArrow(_represented(buckets), _PACKED).groupBy("bucket").applyInArrow(_in_several, "doc_id long, shared binary")
-    marked, _ = materialize(docs.join(shared.groupBy("doc_id").agg(F.collect_list("shared").alias("shared")), "doc_id"))
-    repeated = marked.mapInArrow(_suffixes(buckets), _PACKED).groupBy("bucket").applyInArrow(_repeated, "doc_id long, places binary")
-    places = repeated.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+
+    def by_document(found: DataFrame, kind: type) -> DataFrame:
+        return found.groupBy("home").applyInArrow(_by_document(kind), "doc_id long, found binary")
+
+    shared = docs.mapInArrow(_represented(buckets), _PACKED).groupBy("bucket").applyInArrow(_in_several(buckets), _RETURNED)
+    marked, _ = materialize(docs.join(by_document(shared, np.uint64), "doc_id"))
+    repeated = marked.mapInArrow(_suffixes(buckets), _PACKED).groupBy("bucket").applyInArrow(_repeated(buckets), _RETURNED)
+    places = by_document(repeated, np.int32)
     form = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
     cut, _ = materialize(marked.select("doc_id", "text").join(places, "doc_id").mapInArrow(_kept, form))
     release(marked)

@@ -23,7 +23,10 @@ def _c(col: Column | str) -> Column:
 def parse_coordinate(text: Column | str) -> Column:
     """Read a coordinate stored as text: white space around it is ignored,
     and empty, non-numeric or non-finite text gives null."""
-    value = strip_space(_c(text)).try_cast("double")
+    plain = strip_space(_c(text))
+    # the cast alone would also read forms such as 40.7d and 0x1p3
+    number = plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    value = F.when(number, plain).try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(finite, value)
 

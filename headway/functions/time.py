@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 SLOT_SECONDS = 15 * 60
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+
+
+def local_hour(ts: Column | str, zone: str) -> Column:
+    """Hour of day in ``zone``, whatever the session's time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    shifted = F.unix_micros(F.from_utc_timestamp(col, zone))
+    return F.floor(F.pmod(shifted, F.lit(86_400_000_000)) / F.lit(3_600_000_000)).cast("int")
+
+
 def quarter_hour_slot(ts: Column | str = "collected_at", seconds: int = SLOT_SECONDS) -> Column:
     """Start of the ``seconds``-long slot holding ``ts``, aligned to the Unix epoch."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.geo import valid_coordinate
-from headway.functions.time import SLOT_SECONDS, quarter_hour_slot
+from headway.functions.time import SLOT_SECONDS, quarter_hour_slot, utc_date
 
 EXPECTED_ROWS_PER_DAY = 96  # one row per 15-minute poll
 
@@ -156,7 +156,7 @@ def poll_outcome_summary(outcomes: DataFrame) -> DataFrame:
     single hash aggregate with map-side partial results.
     """
     o = F.col("outcome")
-    return outcomes.groupBy("route_id", F.to_date("polled_at").alias("poll_date")).agg(
+    return outcomes.groupBy("route_id", utc_date("polled_at").alias("poll_date")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(o == "failed").alias("failed"),
         F.count_if(o == "unparsable").alias("unparsable"),

@@ -63,13 +63,15 @@ def vehicle_activity(body: Column | str = "body") -> Column:
     b = F.col(body) if isinstance(body, str) else body
     parsed = F.from_json(b, SIRI_SCHEMA)
     first = F.get(parsed["Siri"]["ServiceDelivery"]["VehicleMonitoringDelivery"], 0)
-    return first["VehicleActivity"]
+    return F.when(is_json_object(b), first["VehicleActivity"])
 
 
 def is_json_object(body: Column | str = "body") -> Column:
     """True when the text is a JSON object (``json_object_keys`` is null otherwise)."""
     b = F.col(body) if isinstance(body, str) else body
-    return b.isNotNull() & F.json_object_keys(b).isNotNull()
+    # as the only element of an array, so that text after the object counts too
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(b).isNotNull() & alone, F.lit(False))
 
 
 def poll_outcomes(responses: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.geo import valid_coordinate
-from headway.functions.time import quarter_hour_slot
+from headway.functions.time import local_hour, quarter_hour_slot
 
 TIERS = ("Low", "Medium", "High")
 
@@ -28,13 +28,15 @@ def route_vehicle_counts(positions: DataFrame) -> DataFrame:
         F.count_distinct("vehicle_id").alias("vehicle_count"))
 
 
-def approx_route_vehicle_counts(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct vehicles per route (``rsd`` relative error).
+def approx_route_vehicle_counts(positions: DataFrame, bits: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct vehicles per route (2 to the power ``bits`` registers).
+
+    Small counts are kept exactly by the sketch.
 
     Mergeable sketches, so partial aggregation keeps it cheap for any route size.
     """
     return _vehicles(positions).groupBy("route_id").agg(
-        F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicle_count_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", bits)).cast("double").alias("vehicle_count_estimate"))
 
 
 def route_activity(positions: DataFrame) -> DataFrame:
@@ -144,8 +146,7 @@ def approx_activity_quantiles(activity: DataFrame, accuracy: int = 10_000) -> Da
 
 def hourly_service_profile(activity: DataFrame, zone: str = "America/New_York") -> DataFrame:
     """Mean vehicles in service per route by local hour of the slot start."""
-    local_hour = F.hour(F.from_utc_timestamp(F.col("collected_at"), zone)).cast("int")
-    return activity.groupBy("route_id", local_hour.alias("local_hour")).agg(
+    return activity.groupBy("route_id", local_hour("collected_at", zone).alias("local_hour")).agg(
         F.count(F.lit(1)).alias("slot_count"),
         F.avg("vehicle_count").alias("mean_vehicles"))
 

@@ -47,7 +47,10 @@ def polygon_cells(polygons: DataFrame, key: str, geometry: str = "geometry",
     """
     pad = cell_deg * 1e-6
     edges = polygon_edges(geometry)
-    with_edges = polygons.select(F.col(key).alias("key"), edges.alias("edges")).where(
+    # each part is a polygon of its own: a point in two overlapping parts is inside
+    parts = polygons.select(F.col(key).alias("key"), F.explode(geometry).alias("part")).select(
+        "key", F.array("part").alias(geometry))
+    with_edges = parts.select("key", edges.alias("edges")).where(
         F.size("edges") > 0)
     boxed = with_edges.select(
         "key", "edges",
@@ -81,7 +84,7 @@ def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
     """Even-odd test: odd number of eastward ray crossings and not on any edge.
 
     Uses cross products only, so no division can fail. Summed over all rings
-    of all parts, the parity gives "inside a part and outside its holes".
+    of one part, the parity gives "inside the part and outside its holes".
     """
     def crosses(e: Column) -> Column:
         dy = e["y2"] - e["y1"]
@@ -120,7 +123,7 @@ def polygon_lookup(points: DataFrame, lon: str, lat: str, polygons: DataFrame, k
         F.filter(F.coalesce(F.col("candidates"), F.array()),
                  lambda c: strictly_inside(c["edges"], px, py)),
         lambda c: c["key"])
-    return joined.withColumn(out, hits).drop("_cx", "_cy", "cx", "cy", "candidates")
+    return joined.withColumn(out, F.array_distinct(hits)).drop("_cx", "_cy", "cx", "cy", "candidates")
 
 
 # --------------------------------------------------------------------------- #

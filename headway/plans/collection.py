@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.functions.time import utc_date
 from headway.operators import realtime
 from headway.operators.realtime import POSITION_COLUMNS
 from headway.operators.service import reject_reason
 from headway.plans.study import Study
 from headway.schemas import TABLES
-from headway.session import cut_lineage, scoped_table_path
-from headway.sinks import overwrite_table, with_collected_date, write_partitions
+from headway.session import cut_lineage, release, scoped_table_path
+from headway.sinks import append_new, overwrite_table, with_collected_date
 from headway.sources.responses import response_scan
 
 log = logging.getLogger(__name__)
@@ -30,47 +31,46 @@ class CollectResult:
 
 
 def collect_batch(responses: DataFrame, active_routes: DataFrame, positions_path: str,
-                  rejects_path: str, batch: str) -> CollectResult:
-    """Turn one batch of landed responses into position rows and rejects.
+                  rejects_path: str) -> CollectResult:
+    """Turn landed responses into position rows and rejects, and append the new ones.
 
-    Positions are appended to ``positions_path`` partitioned by
-    ``collected_date`` and ``batch``; rewriting the same batch label replaces
-    its partitions, so a rerun never duplicates rows. An empty batch writes
-    nothing. The entries are materialised once and feed both outputs.
+    Ids follow from the response and the entry's place in it, so responses that
+    were collected before add nothing, however late or often they land. The
+    entries are stored once and feed both outputs.
     """
     entries = cut_lineage(realtime.vehicle_entries(responses, active_routes))
-    positions = with_collected_date(realtime.positions_from_entries(entries)).withColumn(
-        "batch", F.lit(batch))
-    rejects = realtime.rejects_from_entries(entries).withColumn(
-        "polled_date", F.to_date("polled_at")).withColumn("batch", F.lit(batch))
-    n_pos = write_partitions(positions, positions_path, ["collected_date", "batch"])
-    n_rej = write_partitions(rejects, rejects_path, ["polled_date", "batch"])
-    entries.unpersist()
-    log.info("batch %s: %d position rows written, %d entries rejected", batch, n_pos, n_rej)
+    positions = with_collected_date(realtime.positions_from_entries(entries))
+    rejects = realtime.rejects_from_entries(entries).withColumn("polled_date", utc_date("polled_at"))
+    n_pos = append_new(positions, positions_path, ["position_id"], "collected_date")
+    n_rej = append_new(rejects, rejects_path, ["response_id", "element_index"], "polled_date")
+    release(entries)
+    log.info("%d position rows added, %d entries rejected", n_pos, n_rej)
     return CollectResult(n_pos, n_rej)
 
 
-def _read_batch(spark: SparkSession, path: str, batch: str, columns: list[str],
-                schema: str) -> DataFrame:
+def collected_positions(spark: SparkSession, path: str, responses: DataFrame, active_routes: DataFrame) -> DataFrame:
+    """The stored positions that come from the given responses."""
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:  # nothing stored under the path yet
-        return spark.createDataFrame([], schema)
-    return stored.where(F.col("batch") == batch).select(*columns)
+        return spark.createDataFrame([], _POSITION_DDL)
+    own = with_collected_date(realtime.positions_from_entries(realtime.vehicle_entries(responses, active_routes)))
+    keys = ["collected_date", "position_id"]
+    return stored.join(own.select(*keys), keys, "left_semi").select(*POSITION_COLUMNS)
 
 
 _POSITION_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                           for f in TABLES["vehicle_positions"].fields)
 
 
-def collect_positions(spark: SparkSession, root: str, batch: str = "landed") -> DataFrame:
-    """Collect every landed response of ``root`` as one batch; return its positions."""
+def collect_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Collect every landed response of ``root``; return the positions that come from them."""
     st = Study(spark, root)
     responses = response_scan(spark, f"{st.root}/siri_responses.parquet")
     pos_path = scoped_table_path(spark, root, "vehicle_positions_collected")
     rej_path = scoped_table_path(spark, root, "rejected_vehicles")
-    collect_batch(responses, st.active_routes, pos_path, rej_path, batch)
-    return _read_batch(spark, pos_path, batch, POSITION_COLUMNS, _POSITION_DDL)
+    collect_batch(responses, st.active_routes, pos_path, rej_path)
+    return collected_positions(spark, pos_path, responses, st.active_routes)
 
 
 def rejected_vehicles(spark: SparkSession, root: str) -> DataFrame:

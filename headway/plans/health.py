@@ -32,11 +32,11 @@ def check_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_monitoring_log(rows: DataFrame, path: str, as_of: dt.datetime) -> DataFrame:
-    """Append the log rows of one check day; rerunning the day replaces its rows."""
-    day = as_of.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
-    write_partitions(rows.withColumn("check_date", F.lit(day)), path, ["check_date"])
+    """Append the log rows of one check; rerunning it for the same time replaces its rows."""
+    run = as_of.astimezone(dt.timezone.utc).strftime("at-%Y-%m-%dT%H%M%S")
+    write_partitions(rows.withColumn("check_run", F.lit(run)), path, ["check_run"])
     spark = rows.sparkSession
-    return spark.read.parquet(path).where(F.col("check_date") == day).drop("check_date")
+    return spark.read.parquet(path).where(F.col("check_run") == run).drop("check_run")
 
 
 def monitoring_log(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

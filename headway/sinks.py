@@ -1,15 +1,19 @@
 """Writers for the stored tables.
 
-Whole-table replacements overwrite the folder; histories append by
-partition, replacing only the partitions a batch writes, so a rerun or a
-replayed batch overwrites its own rows instead of adding them twice.
+Whole-table replacements overwrite the folder. Histories only grow: rows are
+appended unless one with their id is stored, so a rerun, a replayed batch or a
+response that lands again adds nothing. Results that belong to one run
+replace that run's partition.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from headway.functions.time import utc_date
+
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored table."""
@@ -33,6 +37,25 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
     return int(obs.get["rows"])
 
 
+def append_new(df: DataFrame, path: str, ids: list[str], date: str) -> int:
+    """Append the rows of ``df`` whose ``ids`` are not stored at ``path`` yet.
+
+    The table is partitioned by ``date``; only the dates that ``df`` has are read.
+    Returns the number of rows added.
+    """
+    first, last = df.agg(F.min(date), F.max(date)).first()
+    if first is None:
+        return 0
+    try:
+        stored = df.sparkSession.read.parquet(path).where(F.col(date).between(first, last))
+        df = df.join(stored.select(date, *ids), [date, *ids], "left_anti")
+    except AnalysisException:  # nothing stored under the path yet
+        pass
+    added = Observation("rows_added")
+    df.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(date).parquet(path)
+    return int(added.get["rows"])
+
+
 def with_collected_date(df: DataFrame, ts: str = "collected_at") -> DataFrame:
     """Add the UTC calendar date of ``ts`` as ``collected_date`` (partition key)."""
-    return df.withColumn("collected_date", F.to_date(F.col(ts)))
+    return df.withColumn("collected_date", utc_date(ts))

@@ -2,18 +2,12 @@
 
 The stream reads landed response files in landing order. Each micro-batch
 re-reads the routes table (so a deactivated route stops being collected at
-the next batch), turns its responses into positions and rejects, and writes
-them partitioned by ``collected_date`` and batch id. Exactly-once results
-come from two pieces:
+the next batch), turns its responses into positions and rejects, and appends
+those that are not stored yet. A response that lands twice, lands days late, or
+is replayed after a failure is thus stored exactly once, without any state
+that would have to forget old responses.
 
-* a response that lands twice is dropped by streaming deduplication on
-  ``response_id`` (state kept for ``dedupe_window`` of landing time, and
-  copies share their landing time), and
-* a batch replayed after a failure rewrites its own ``batch`` partitions
-  (dynamic partition overwrite) instead of appending again.
-
-Progress and deduplication state live in the checkpoint folder, so a stopped
-job restarts where it left off.
+Progress lives in the checkpoint folder, so a stopped job restarts where it left off.
 """
 
 from __future__ import annotations
@@ -31,8 +25,7 @@ from headway.schemas import TABLES
 def stream_positions(spark: SparkSession, landing: str, routes_path: str, positions_path: str,
                      rejects_path: str, checkpoint: str, available_now: bool = True,
                      processing_time: str = "15 minutes", max_files_per_trigger: int | None = None,
-                     dedupe_window: str = "2 days", fmt: str = "parquet",
-                     base_path: str | None = None):
+                     fmt: str = "parquet", base_path: str | None = None):
     """Start the collection stream; returns the ``StreamingQuery``.
 
     ``available_now`` processes everything landed so far and stops; otherwise
@@ -44,15 +37,12 @@ def stream_positions(spark: SparkSession, landing: str, routes_path: str, positi
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.format(fmt).load(landing)
-    once = src.withWatermark("landed_at", dedupe_window).dropDuplicatesWithinWatermark(
-        ["response_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         routes = batch.sparkSession.read.parquet(routes_path)
-        collect_batch(batch, active_route_ids(routes), positions_path, rejects_path,
-                      f"{batch_id:012d}")
+        collect_batch(batch, active_route_ids(routes), positions_path, rejects_path)
 
-    writer = once.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = src.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time)
     return writer.start()

@@ -37,7 +37,7 @@ def test_monitoring_log_rerun_adds_nothing(spark, tmp_path):
     write_monitoring_log(rows, path, as_of)
     stored = write_monitoring_log(rows, path, as_of)
     assert stored.count() == 4 and spark.read.parquet(path).count() == 4
-    later = as_of + dt.timedelta(days=1)
+    later = as_of + dt.timedelta(hours=12)
     write_monitoring_log(monitoring.monitoring_log_rows(
         later, monitoring.check_row_count(positions, active, later)), path, later)
     assert spark.read.parquet(path).count() == 6

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import realtime
-from headway.plans.collection import collect_batch
+from headway.plans.collection import collect_batch, collected_positions
 
 T0 = dt.datetime(2026, 3, 30, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -102,11 +102,26 @@ def test_poll_outcomes(responses):
 
 def test_collect_batch_is_idempotent_and_skips_empty(spark, responses, active, tmp_path):
     pos, rej = str(tmp_path / "pos"), str(tmp_path / "rej")
-    first = collect_batch(responses, active, pos, rej, "b1")
-    again = collect_batch(responses, active, pos, rej, "b1")
-    assert first.positions_written == again.positions_written == 5
+    first = collect_batch(responses, active, pos, rej)
+    again = collect_batch(responses, active, pos, rej)
+    assert (first.positions_written, again.positions_written) == (5, 0)
     assert spark.read.parquet(pos).count() == 5
     assert spark.read.parquet(rej).count() == 4
     empty = collect_batch(responses.where(F.lit(False)), active, str(tmp_path / "p2"),
-                          str(tmp_path / "r2"), "b2")
+                          str(tmp_path / "r2"))
     assert empty.positions_written == 0 and not (tmp_path / "p2").exists()
+
+
+def test_landings_of_one_day_add_up(spark, responses, active, tmp_path):
+    pos, rej = str(tmp_path / "pos"), str(tmp_path / "rej")
+    early, late = responses.where("response_id <= 1"), responses.where("response_id > 1")
+    added = [collect_batch(part, active, pos, rej).positions_written for part in (late, early, responses)]
+    assert sum(added) == 5 and min(added[:2]) > 0 and added[2] == 0
+    assert spark.read.parquet(pos).count() == 5
+    assert collected_positions(spark, pos, early, active).count() == added[1]
+    assert collected_positions(spark, pos, responses.where(F.lit(False)), active).count() == 0
+
+
+def test_text_after_the_object_is_not_json(spark):
+    bodies = spark.createDataFrame([("{}",), ('{"a": 1} x',), ("{} {}",), ("[]",), (None,)], "body string")
+    assert [r[0] for r in bodies.select(realtime.is_json_object("body")).collect()] == [True, False, False, False, False]

@@ -129,3 +129,23 @@ def test_checks_prune_date_partitions(spark, tmp_path, capsys):
     checked.explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(collected_date" in plan
+
+
+def test_small_approximate_counts_are_exact(spark):
+    rows = spark.range(200_000).selectExpr("'r' || (id div 10) as route_id", "'v' || id as vehicle_id", "timestamp'2026-03-02' as collected_at")
+    estimates = service.approx_route_vehicle_counts(rows)
+    assert estimates.where("round(vehicle_count_estimate) <> 10").count() == 0 and estimates.count() == 20_000
+
+
+def test_hours_and_dates_do_not_follow_the_session_zone(spark):
+    from headway.functions.time import local_hour, utc_date
+
+    at = spark.createDataFrame([(1774872000,)], "s long").select(F.timestamp_seconds("s").alias("t"))  # 2026-03-30 12:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session in ("UTC", "America/New_York", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", session)
+            row = at.select(local_hour("t", "America/New_York"), utc_date("t").cast("string")).first()
+            assert tuple(row) == (8, "2026-03-30")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

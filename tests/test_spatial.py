@@ -167,3 +167,17 @@ def test_no_python_udf_or_nested_loop_in_spatial_plans(spark, capsys):
     plan = capsys.readouterr().out
     assert "EvalPython" not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_overlapping_parts_and_odd_coordinates(spark):
+    from headway.functions.geo import parse_coordinate
+
+    def square(a, b):
+        return [[[a, a], [b, a], [b, b], [a, b], [a, a]]]
+
+    shapes = spark.createDataFrame([("k", [square(0.0, 0.02), square(0.01, 0.03)])], "key string, geometry array<array<array<array<double>>>>")
+    points = spark.createDataFrame([(0.015, 0.015), (0.005, 0.005), (0.025, 0.005)], "x double, y double")
+    found = {r.x: r.within for r in polygon_lookup(points, "x", "y", shapes, "key").collect()}
+    assert found == {0.015: ["k"], 0.005: ["k"], 0.025: []}
+    texts = spark.createDataFrame([("40.7",), ("40.7d",), ("0x1p3",), (" -73.9 ",), ("1e1",), (".",)], "t string")
+    assert [r[0] for r in texts.select(parse_coordinate("t")).collect()] == [40.7, None, None, -73.9, 10.0, None]

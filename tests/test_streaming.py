@@ -44,7 +44,7 @@ def test_stream_equals_batch_with_restart_and_replay(spark, responses, tmp_path)
     land(landed, staging, 6)
     landing = tmp_path / "landing"
     landing.mkdir()
-    files = files_of(staging)
+    files = files_of(staging)[::-1]  # the oldest responses land last, days late
     for i, f in enumerate(files[:3]):
         os.link(f, landing / f"r{i:03d}.parquet")
     args = dict(routes_path=routes_path, positions_path=str(tmp_path / "pos"),

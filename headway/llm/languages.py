@@ -130,7 +130,8 @@ def fit_languages(labelled: DataFrame, sample: int = 2000, landmarks: int = 128)
     order = F.xxhash64("doc_id")
     # twice as many as needed by chance, then the first of them: no language is gathered whole
     near = F.pmod(order, F.lit(1 << 30)) * F.col("count") < F.lit(2 * each * (1 << 30)).cast("double")
-    few = labelled.join(sizes, "lang").where(near).withColumn("_order", order).drop("count")
+    # a row a language: without the hint all texts would be shuffled by language
+    few = labelled.join(F.broadcast(sizes), "lang").where(near).withColumn("_order", order).drop("count")
     first = few.withColumn("_n", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "doc_id"))).where(F.col("_n") <= each)
     rows = [(r.lang, np.array(r.grams, np.uint64)) for r in first.select("lang", "_n", _sequences("text").alias("grams")).orderBy("lang", "_n").collect()]
     rows = [r for r in rows if len(r[1])]

@@ -29,6 +29,8 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document, the first, of each group of near copies."""
     further = near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    if further.count() <= SENT_IDS:
+        further = F.broadcast(further)
     return docs.join(further, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -48,6 +50,9 @@ def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+#: Up to so many ids, 32 MB of them, go to every task; more are joined by shuffling.
+SENT_IDS = 4_000_000
+
 STAGES = [
     ("language", known_language),
     ("near_copies", distinct_texts),

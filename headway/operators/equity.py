@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.spatial import polygon_area, polygon_overlap
@@ -166,3 +166,45 @@ def dependent_stop_service_gaps(located: DataFrame, counts: DataFrame, tracts: D
         F.struct(F.lit(layer).alias("layer"), F.col(f"{layer}_count").alias("n")) for layer in layers])))
     return stops_in.join(stacked.where(F.col("n") == 0), "stop_id").select("stop_id", "tract_id",
                                                                          "layer")
+
+
+def redesign_effect(located: DataFrame, change: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Stop frequency before and after a redesign, by the transit dependence of the stop's tract.
+
+    Stops outside all tracts, and in tracts without a flag, form the group null.
+    """
+    j = (located.join(change, "stop_id", "left")
+         .join(tracts.select("tract_id", "transit_dependent"), "tract_id", "left"))
+    per = j.groupBy("transit_dependent").agg(
+        F.count(F.lit(1)).alias("stop_count"),
+        F.avg("frequency_before").alias("mean_before"), F.avg("frequency_after").alias("mean_after"),
+        F.count_if(F.col("change") > 0).alias("improved"), F.count_if(F.col("change") < 0).alias("worsened"))
+    return per.select("transit_dependent", "stop_count", "mean_before", "mean_after",
+                      F.round(F.col("mean_after") - F.col("mean_before"), 6).alias("mean_change"),
+                      "improved", "worsened")
+
+
+def neighbourhood_scorecard(bridge: DataFrame, overlay: DataFrame, stop_tiers: DataFrame) -> DataFrame:
+    """Stops, mean frequency, mean access score and underserved share per neighbourhood.
+
+    A stop counts in each neighbourhood by the share of its tract that lies there. Underserved stops
+    are flagged and of the Low tier; ``ratio`` sets their share against that of all neighbourhoods.
+    """
+    stops = (overlay.where(F.col("tract_id").isNotNull())
+             .join(stop_tiers.select("stop_id", "frequency", "service_quality_tier"), "stop_id", "left"))
+    j = bridge.select("tract_id", "nta_code", "nta_name", "overlap_pct").join(stops, "tract_id", "left")
+    w = F.when(F.col("stop_id").isNotNull(), F.col("overlap_pct"))
+
+    def mean(x: str) -> F.Column:
+        return F.try_divide(F.sum(w * F.col(x)), F.sum(F.when(F.col(x).isNotNull(), w))).alias(f"mean_{x}")
+
+    under = F.col("flagged") & (F.col("service_quality_tier") == "Low")
+    per = j.groupBy("nta_code").agg(
+        F.first("nta_name").alias("nta_name"), F.coalesce(F.sum(w), F.lit(0.0)).alias("stop_count"),
+        mean("frequency"), mean("composite_score"), F.coalesce(F.sum(F.when(under, w)), F.lit(0.0)).alias("_under"))
+    # one row per neighbourhood: a few hundred at most
+    city = Window.partitionBy()
+    share = F.try_divide("_under", "stop_count")
+    overall = F.try_divide(F.sum("_under").over(city), F.sum("stop_count").over(city))
+    return per.select("nta_code", "nta_name", "stop_count", "mean_frequency", "mean_composite_score",
+                      share.alias("underserved_share"), F.try_divide(share, overall).alias("ratio"))

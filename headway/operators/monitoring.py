@@ -155,11 +155,19 @@ def poll_outcome_summary(outcomes: DataFrame) -> DataFrame:
     Input is one row per distinct poll (``poll_outcomes``); the counts are a
     single hash aggregate with map-side partial results.
     """
-    o = F.col("outcome")
     return outcomes.groupBy("route_id", utc_date("polled_at").alias("poll_date")).agg(
-        F.count(F.lit(1)).alias("polls"),
-        F.count_if(o == "failed").alias("failed"),
-        F.count_if(o == "unparsable").alias("unparsable"),
-        F.count_if(o == "no_vehicles").alias("no_vehicles"),
-        F.count_if(o == "vehicles").alias("with_vehicles"),
-        F.sum("vehicle_entries").cast("bigint").alias("vehicle_entries"))
+        F.count(F.lit(1)).alias("polls"), *_outcome_counts())
+
+
+def hourly_poll_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The same counts per route and UTC hour of the poll."""
+    return outcomes.groupBy("route_id", quarter_hour_slot("polled_at", 3600).alias("polled_hour")).agg(*_outcome_counts())
+
+
+def _outcome_counts() -> list[Column]:
+    o = F.col("outcome")
+    return [F.count_if(o == "failed").alias("failed"),
+            F.count_if(o == "unparsable").alias("unparsable"),
+            F.count_if(o == "no_vehicles").alias("no_vehicles"),
+            F.count_if(o == "vehicles").alias("with_vehicles"),
+            F.sum("vehicle_entries").cast("bigint").alias("vehicle_entries")]

@@ -9,6 +9,8 @@ spread over many tasks before the small per-group count.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +104,21 @@ def stop_frequency(positions: DataFrame, stops: DataFrame, stop_ref_prefix: str
             .select("stop_id", freq.cast("double").alias("frequency")))
 
 
+def frequency_change(positions: DataFrame, stops: DataFrame, date: dt.datetime) -> DataFrame:
+    """Each stop's frequency before ``date`` and from then on, and the change.
+
+    Every period counts its own observed slots; one without any rows gives null.
+    The date filters reach the scans, so each period reads its own rows.
+    """
+    out = stops.select("stop_id")
+    after = F.col("collected_at") >= F.lit(date)
+    for name, period in (("before", positions.where(~after)), ("after", positions.where(after))):
+        slots = observed_slots(period)
+        frequency = stop_frequency(period, stops, slots=slots) if slots else stops.select("stop_id", F.lit(None).cast("double").alias("frequency"))
+        out = out.join(frequency.withColumnRenamed("frequency", f"frequency_{name}"), "stop_id")
+    return out.withColumn("change", F.round(F.col("frequency_after") - F.col("frequency_before"), 6))
+
+
 def service_tier(df: DataFrame, metric: str, tier_col: str = "service_quality_tier",
                  decimals: int | None = None) -> DataFrame:
     """Add Low / Medium / High terciles: ``floor(3 · below / n)`` with ``below``

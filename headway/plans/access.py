@@ -8,6 +8,7 @@ from headway.operators import proximity
 from headway.plans.study import Study
 from headway.session import scoped_table_path
 from headway.sinks import overwrite_table
+from headway.sources.geojson import amenity_scan
 
 
 def stop_amenity_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +54,8 @@ def stop_pairs_within(spark: SparkSession, root: str, radius_m: float = 400.0) -
 
     stops = Study(spark, root).stops
     return self_radius_pairs(stops, "stop_id", "latitude", "longitude", radius_m, "stop_a", "stop_b")
+
+
+def store_amenities(spark: SparkSession, root: str, files: str) -> DataFrame:
+    """Load essential-service locations from GeoJSON point files and store them as a table of ``root``; return it."""
+    return overwrite_table(amenity_scan(spark, files), scoped_table_path(spark, root, "amenities"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from headway.functions.time import utc_date
 from headway.operators import realtime
+from headway.operators.network import active_route_ids
 from headway.operators.realtime import POSITION_COLUMNS
 from headway.operators.service import reject_reason
-from headway.plans.study import Study
+from headway.plans.network import deactivate_routes
+from headway.plans.study import RETIRED_ROUTES, Study
 from headway.schemas import TABLES
 from headway.session import cut_lineage, release, scoped_table_path
 from headway.sinks import append_new, overwrite_table, with_collected_date
@@ -63,14 +66,22 @@ _POSITION_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                           for f in TABLES["vehicle_positions"].fields)
 
 
-def collect_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Collect every landed response of ``root``; return the positions that come from them."""
-    st = Study(spark, root)
-    responses = response_scan(spark, f"{st.root}/siri_responses.parquet")
+def _collect(spark: SparkSession, root: str, active_routes: DataFrame) -> DataFrame:
+    responses = response_scan(spark, f"{root.rstrip('/')}/siri_responses.parquet")
     pos_path = scoped_table_path(spark, root, "vehicle_positions_collected")
     rej_path = scoped_table_path(spark, root, "rejected_vehicles")
-    collect_batch(responses, st.active_routes, pos_path, rej_path)
-    return collected_positions(spark, pos_path, responses, st.active_routes)
+    collect_batch(responses, active_routes, pos_path, rej_path)
+    return collected_positions(spark, pos_path, responses, active_routes)
+
+
+def collect_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Collect every landed response of ``root``; return the positions that come from them."""
+    return _collect(spark, root, Study(spark, root).active_routes)
+
+
+def collect_stored_routes(spark: SparkSession, root: str, retired: Iterable[str] = RETIRED_ROUTES) -> DataFrame:
+    """Retire routes in the stored ``routes`` table, then collect for those it still marks active."""
+    return _collect(spark, root, active_route_ids(deactivate_routes(spark, root, retired)))
 
 
 def rejected_vehicles(spark: SparkSession, root: str) -> DataFrame:

@@ -68,3 +68,16 @@ def dependent_stop_service_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Service layers missing within 400 m of stops in transit-dependent tracts."""
     st = Study(spark, root)
     return equity.dependent_stop_service_gaps(st.stop_tracts, st.amenity_counts, st.census)
+
+
+def redesign_equity_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Stop frequency before and after the redesign, in transit-dependent tracts and elsewhere."""
+    st = Study(spark, root)
+    return equity.redesign_effect(st.stop_tracts, st.frequency_change, st.census)
+
+
+def neighbourhood_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency, access and underserved stops of each neighbourhood."""
+    st = Study(spark, root)
+    bridge = equity.tract_nta(st.table("tracts"), st.table("nta_shapes"))
+    return equity.neighbourhood_scorecard(bridge, st.overlay, st.stop_tiers)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import service
+from headway.operators import headways, network, service
 from headway.plans.study import Study
 
 
@@ -72,3 +72,20 @@ def latest_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
 def dedup_positions(spark: SparkSession, root: str) -> DataFrame:
     """The history with re-stored copies of an observation collapsed."""
     return service.dedup_positions(Study(spark, root).positions)
+
+
+def route_headway_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Observed minutes between buses per route and direction."""
+    return headways.route_headway_profile(Study(spark, root).positions)
+
+
+def scheduled_headways(spark: SparkSession, root: str) -> DataFrame:
+    """Planned calls and minutes between them per stop, route, direction and service."""
+    st = Study(spark, root)
+    routes = network.select_routes(st.table("gtfs_routes"))
+    return headways.scheduled_headways(routes, st.table("gtfs_trips"), st.table("gtfs_stop_times"))
+
+
+def redesign_stop_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Bus frequency of each stop before and after the network redesign."""
+    return Study(spark, root).frequency_change

@@ -11,6 +11,8 @@ from headway.session import checkpoint_dir, scoped_table_path
 from headway.sinks import overwrite_table
 from headway.streaming.activity import stored_route_activity
 from headway.streaming.activity import stream_route_activity as start_activity_stream
+from headway.streaming.outcomes import stored_poll_outcomes
+from headway.streaming.outcomes import stream_poll_outcomes as start_outcomes_stream
 from headway.streaming.positions import stored_positions
 from headway.streaming.positions import stream_positions as start_positions_stream
 
@@ -56,3 +58,12 @@ def stream_route_activity(spark: SparkSession, root: str) -> DataFrame:
                                   _checkpoint(spark, run, "stream_route_activity"))
     query.awaitTermination()
     return stored_route_activity(spark, f"{run}/changes")
+
+
+def stream_poll_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Count poll outcomes per route and hour over the landed responses as a stream."""
+    run = _run_folder(spark, root, "stream_poll_outcomes")
+    query = start_outcomes_stream(spark, _single_file_glob(f"{root.rstrip('/')}/siri_responses.parquet"),
+                                  f"{run}/outcomes", _checkpoint(spark, run, "stream_poll_outcomes"))
+    query.awaitTermination()
+    return stored_poll_outcomes(spark, f"{run}/outcomes")

@@ -22,6 +22,8 @@ DEFAULT_AS_OF = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
 DEFAULT_AMI = 100_000.0
 # Composite proximity score under which a stop counts as low-access.
 LOW_ACCESS_THRESHOLD = 0.5
+# First day of the redesigned network (UTC).
+REDESIGN_DATE = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 # Qualified ids of routes retired by the soft-delete job by default.
 RETIRED_ROUTES = ("MTA NYCT_Q12", "MTABC_QM9", "MTA NYCT_Q404")
 
@@ -81,6 +83,10 @@ class Study:
     def stop_frequency(self) -> DataFrame:
         return service.stop_frequency(self.positions, self.stops, slots=self.slots)
 
+    @cached_property
+    def frequency_change(self) -> DataFrame:
+        return service.frequency_change(self.positions, self.stops, REDESIGN_DATE)
+
     @cached_property
     def stop_tiers(self) -> DataFrame:
         return service.service_tier(self.stop_frequency, "frequency", decimals=6)

@@ -1,4 +1,4 @@
-"""GeoJSON feature collections as rows of properties and polygons."""
+"""GeoJSON feature collections as rows of properties with polygons or points."""
 
 from __future__ import annotations
 
@@ -17,6 +17,27 @@ _FEATURES = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
 ])))])
 
 
+def _features(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_FEATURES).option("multiLine", True).json(path).select(F.inline("features"))
+
+
+def point_scan(spark: SparkSession, path: str) -> DataFrame:
+    """One row per feature of point files: ``properties map<string,string>``, ``longitude``, ``latitude``.
+
+    Features without a point keep their row, with null coordinates.
+    """
+    point = F.when(F.col("geometry.type") == "Point", F.from_json("geometry.coordinates", T.ArrayType(T.DoubleType())))
+    return _features(spark, path).select("properties", F.get(point, F.lit(0)).alias("longitude"), F.get(point, F.lit(1)).alias("latitude"))
+
+
+def amenity_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Essential-service locations from point files whose properties name and classify each place."""
+    p = F.col("properties")
+    return point_scan(spark, path).select(
+        p["amenity_id"].cast("bigint").alias("amenity_id"), p["kind"].alias("kind"), p["name"].alias("name"),
+        "latitude", "longitude", p["source"].alias("source"))
+
+
 def geojson_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per feature: ``properties map<string,string>``,
     ``geometry_type`` and ``geometry`` as ``array<array<array<array<double>>>>``
@@ -25,8 +46,7 @@ def geojson_scan(spark: SparkSession, path: str) -> DataFrame:
     Coordinates are read as raw JSON text first and decoded per geometry
     type, since the nesting depth depends on the type.
     """
-    raw = spark.read.schema(_FEATURES).option("multiLine", True).json(path)
-    feats = raw.select(F.inline("features"))
+    feats = _features(spark, path)
     coords = F.col("geometry.coordinates")
     gtype = F.col("geometry.type")
     geometry = (F.when(gtype == "MultiPolygon", F.from_json(coords, POLYGON))

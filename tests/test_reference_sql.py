@@ -57,6 +57,12 @@ JOBS = {
     "monitoring_log": health.monitoring_log,
     "stop_graph": communities.stop_graph,
     "stop_pairs_within": access.stop_pairs_within,
+    "scheduled_headways": service.scheduled_headways,
+    "route_headway_profile": service.route_headway_profile,
+    "redesign_stop_frequency": service.redesign_stop_frequency,
+    "redesign_equity_effect": equity.redesign_equity_effect,
+    "collect_stored_routes": collection.collect_stored_routes,
+    "stream_poll_outcomes": streams.stream_poll_outcomes,
 }
 
 SQL = reference_sql()

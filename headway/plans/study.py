@@ -48,8 +48,9 @@ class Study:
 
     @cached_property
     def stop_routes(self) -> DataFrame:
-        return network.build_stop_routes(self.table("gtfs_routes"), self.table("gtfs_trips"),
-                                         self.table("gtfs_stop_times"))
+        """Stored once per job, as both the stops and the jobs read it and building it joins all stop times."""
+        return cut_lineage(network.build_stop_routes(self.table("gtfs_routes"), self.table("gtfs_trips"),
+                                                     self.table("gtfs_stop_times")))
 
     @cached_property
     def stops(self) -> DataFrame:

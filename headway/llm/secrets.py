@@ -3,8 +3,7 @@
 Credentials are searched for in the plain text, then in everything that it
 encodes. A worklist takes each layer in turn, scans it, and unwraps the URL
 escapes, Unicode escapes, base64 runs and compressed data in it, until no new
-layer appears. Layers seen before are not taken again, so data that decodes to
-itself ends. Every find is mapped to the characters of the source that hold it.
+layer XX Every find is mapped to the characters of the source that hold it.
 """
 
 from __future__ import annotations
@@ -109,7 +108,8 @@ def scan_layers(text: str) -> list[Span]:
     """
     base = scan_plain(text)
     found: list[Span] = []
-    layers, seen = [(Mapped(text), "")], {text}
+    layers, seen = [(Mapped(text), "")], {(0, len(text), text)}
+    decoded: dict[str, tuple[str, str] | None] = {}
     while layers:
         layer, how = layers.pop()
         if how:
@@ -122,12 +122,15 @@ def scan_layers(text: str) -> list[Span]:
             if any(m in layer.text for m in mark) and (new := layer.replaced(pattern, by)):
                 inner.append((new, name))
         for m in _BASE64.finditer(layer.text):
-            if new := _decoded(m[0]):
+            if m[0] not in decoded:
+                decoded[m[0]] = _decoded(m[0])
+            if new := decoded[m[0]]:
                 a, b, _ = layer.source(*m.span())
                 inner.append((Mapped(new[0], np.full(len(new[0]), a), np.full(len(new[0]), b), np.ones(len(new[0]), bool)), new[1]))
         for new, name in inner:
-            if new.text not in seen:
-                seen.add(new.text)
+            place = (int(new.start[0]), int(new.end[-1]), new.text) if new.text else (0, 0, "")
+            if place not in seen:
+                seen.add(place)
                 layers.append((new, f"{how}>{name}" if how else name))
     if not found:
         return base

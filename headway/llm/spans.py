@@ -102,9 +102,11 @@ class Mapped:
 
 
 def added(base: list[Span], more: list[Span]) -> list[Span]:
-    """``base`` with those further spans that no span of the same kind covers, in order."""
-    out = list(base)
-    for s in sorted(set(more), key=lambda s: (s[0] - s[1], s)):
-        if not any(o[2] == s[2] and o[0] <= s[0] and s[1] <= o[1] for o in out):
-            out.append(s)
+    """``base`` with those further spans that no span of the same kind covers."""
+    out, reach = list(base), {}
+    # by start, the longest first: a span is covered if one before it reaches as far
+    for (start, _, further, how), end, kind in sorted([((s[0], -s[1], f, s[3]), s[1], s[2]) for f, spans in ((False, base), (True, set(more))) for s in spans]):
+        if further and end > reach.get(kind, -1):
+            out.append((start, end, kind, how))
+        reach[kind] = max(end, reach.get(kind, -1))
     return out

@@ -9,11 +9,13 @@ layer XX Every find is mapped to the characters of the source that hold it.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,8 +25,9 @@ from headway.llm.columns import quoted, with_results
 from headway.llm.spans import Mapped, Span, added, masking, span_finder
 
 KINDS = ["assign", "access", "hex"]
-#: Most that one compressed run may unpack to: data made to fill all memory is read up to here.
-UNPACKED_BYTES = 256 << 20
+#: Compressed data is read and unpacked in pieces, whose texts overlap. A base64 run in it that is cut is read again
+#: from its start, up to a length that fits in memory; of a longer one, the rest is read as text.
+PART_BYTES, PIECE_BYTES, OVERLAP_BYTES, LONGEST_RUN = 64 << 10, 4 << 20, 64 << 10, 16 << 20
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -33,7 +36,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};)+")
 _CODE = re.compile(r"[0-9A-Fa-f]+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# lines may be indented or quoted; words of a sentence below the last line are no part of it
+_WRAPPED = r"[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t>#*]*[A-Za-z0-9+/_-]++(?![\x20\t]+[^\s]))*+={0,2}"
+_BASE64, _RUN_BYTES = re.compile(_WRAPPED), re.compile(_WRAPPED.encode())
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: What a decoded text has if it shows or encodes a credential.
+_TELLING = re.compile(r"[A-Za-z0-9+/_-]{16}|%[0-9A-Fa-f]{2}|\\[ux]|&#|passw|secret|token|api_?key", re.IGNORECASE)
 
 
 def scan_plain(text: str) -> list[Span]:
@@ -48,11 +56,8 @@ def scan_plain(text: str) -> list[Span]:
     return [(a, b, KINDS[k], "") for a, b, k in sorted(found, key=lambda f: (f[0], f[2]))]
 
 
-def _unescaped(m: re.Match) -> str | None:
-    try:
-        return bytes.fromhex(m[0].replace("%", "")).decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+def _unescaped(m: re.Match) -> str:
+    return bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "surrogateescape")
 
 
 def _characters(m: re.Match) -> str | None:
@@ -67,49 +72,145 @@ def _characters(m: re.Match) -> str | None:
     return text
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """Decompressed data, if it is gzip, zlib, bzip2 or xz; as much of it as is intact and fits."""
+def _unpacker(data: bytes):
+    """What unpacks data that begins as gzip, zlib, bzip2 or xz do; None for other data."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-        opened = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        opened = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\0":
-        opened = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        return opened.decompress(data, UNPACKED_BYTES)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\0" else None
 
 
-def _decoded(run: str) -> tuple[str, str] | None:
-    """Text that a base64 run holds, if it is text, and how it was unwrapped."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3), validate=True)
-    except binascii.Error:
-        return None
-    how = "base64"
-    while (more := _inflated(data)) is not None and more != data:
-        data, how = more, how + ">compressed"
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return (text, how) if text and all(c.isprintable() or c.isspace() for c in text) else None
+class Unpacked:
+    """The content of compressed data, in pieces, through all streams joined in it; damaged data ends where the damage is."""
 
+    def __init__(self, parts: Iterable[bytes]):
+        self.parts = parts
+        #: bytes unpacked so far, and whether they were intact
+        self.used, self.intact = 0, True
 
-def scan_layers(text: str) -> list[Span]:
-    """Credentials in a text and in all that it encodes, in order of start and kind.
+    def __iter__(self) -> Iterator[bytes]:
+        opened, given, read = None, b"", 0
+        for part in self.parts:
+            given, read = given + part, read + len(part)
+            while given:
+                if opened is None:
+                    given = given.lstrip(b"\0")  # streams may be padded
+                    if len(given) < 6:
+                        break
+                    if (opened := _unpacker(given)) is None:
+                        return
+                more = True
+                while more and not opened.eof:
+                    try:
+                        piece = opened.decompress(given, PIECE_BYTES)
+                    except (zlib.error, OSError, lzma.LZMAError):
+                        self.intact = False
+                        return
+                    given = getattr(opened, "unconsumed_tail", b"")
+                    more = bool(given) or len(piece) == PIECE_BYTES or not getattr(opened, "needs_input", True)
+                    self.used = read
+                    if piece:
+                        yield piece
+                if opened.eof:
+                    given, opened = opened.unused_data, None
+                    self.used = read - len(given)
 
-    ``how`` names the encodings around a find. What the plain text shows is
-    always listed; an encoded find is added unless one of its kind covers it.
-    """
-    base = scan_plain(text)
+
+def _parts(data: bytes) -> Iterator[bytes]:
+    return (data[a : a + PART_BYTES] for a in range(0, len(data), PART_BYTES))
+
+
+def _content(pieces: Iterator[bytes]) -> tuple[Iterator[bytes], str]:
+    """Unpacked data, unpacked further while it is compressed itself, and how."""
+    how, seen = "", set()
+    while True:
+        first = next(pieces, b"")
+        pieces = chain([first], pieces)
+        trial = Unpacked([first[:PART_BYTES]])
+        if first in seen or not any([len(x) > 0 for x in trial]) or not trial.intact:
+            return pieces, how
+        seen.add(first)
+        pieces, how = iter(Unpacked(pieces)), how + ">compressed"
+
+
+def _texts(pieces: Iterator[bytes]) -> Iterator[str]:
+    """Unpacked data as texts that overlap, so that what the end of one cuts is whole in the next."""
+    held, fresh = b"", 0
+    for piece in pieces:
+        held, fresh = held + piece, fresh + len(piece)
+        if fresh < max(PIECE_BYTES, len(held) // 2):
+            continue
+        yield held.decode("utf-8", "surrogateescape")
+        cut = max(0, len(held) - OVERLAP_BYTES)
+        for run in _RUN_BYTES.finditer(held):
+            if run.start() < cut and run.end() == len(held):
+                cut = run.start() if len(held) - run.start() <= LONGEST_RUN else cut - (cut - run.start()) % 4
+        held, fresh = held[cut:], 0
+    if fresh:
+        yield held.decode("utf-8", "surrogateescape")
+
+
+def _bytes(run: str) -> bytes:
+    """What base64 characters stand for; a single last one stands for nothing."""
+    run = run.replace("-", "+").replace("_", "/")
+    return base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
+
+
+def _blocks(text: str, start: int, end: int) -> Iterator[list[tuple[int, int]]]:
+    """The lines of wrapped base64: no line reaches further than the one before."""
+    block, reach = [], 0
+    for m in _LINE.finditer(text, start, end):
+        width = m.end() - text.rfind("\n", 0, m.start())
+        if block and (width > reach or m[0].startswith(("H4sI", "QlpoOT", "/Td6WFo"))):
+            yield block
+            block = []
+        block.append(m.span())
+        reach = width
+    yield block
+
+
+@dataclass(frozen=True)
+class Packed:
+    """Compressed data in a text: where it starts, where each of its lines ends and how many bytes that makes."""
+
+    start: int
+    ends: np.ndarray
+    sizes: np.ndarray
+    how: str
+    data: bytes
+
+
+def _unwrapped(layer: Mapped, block: list[tuple[int, int]], how: str) -> Iterator[Mapped | Packed]:
+    """What lines of base64 hold: texts, each character standing for the lines it comes from, and compressed data."""
+    run = "".join(layer.text[a:b] for a, b in block).rstrip("=")
+    if len(run) < 16:
+        return
+    starts, ends = layer.start[[a for a, _ in block]], layer.end[[b - 1 for _, b in block]]
+    stops = np.cumsum([b - a for a, b in block])
+    begun = set()
+    for k, at in enumerate([0, *stops[:-1].tolist()]):
+        if _unpacker(_bytes(run[at : at + 8])):
+            yield Packed(int(starts[k]), ends[k:], (stops[k:] - at) * 3 // 4, how, _bytes(run[at:]))
+        # a word before the first line shifts what follows it, so each shift is read once
+        if at % 4 in begun:
+            continue
+        begun.add(at % 4)
+        text = _bytes(run[at:]).decode("utf-8", "surrogateescape")
+        if _TELLING.search(text):
+            code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+            # bytes that are no text stand as one surrogate each
+            size = np.where((code >> 10) == 0x37, 1, 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000))
+            after = np.cumsum(size)
+            first, last = (np.searchsorted(stops, at + x, side="right") for x in ((after - size) * 4 // 3, (after - 1) * 4 // 3 + 1))
+            yield Mapped(text, starts[first], ends[last], np.ones(len(text), bool))
+
+
+def _encoded(text: str) -> tuple[list[Span], list[Packed]]:
+    """Credentials in all that a text encodes, and the compressed data in it, which is not opened."""
     found: list[Span] = []
+    packed: list[Packed] = []
     layers, seen = [(Mapped(text), "")], {(0, len(text), text)}
-    decoded: dict[str, tuple[str, str] | None] = {}
     while layers:
         layer, how = layers.pop()
         if how:
@@ -120,18 +221,52 @@ def scan_layers(text: str) -> list[Span]:
         inner = []
         for mark, pattern, by, name in (("%", _PERCENT, _unescaped, "url"), (("\\", "&#"), _ESCAPE, _characters, "unicode")):
             if any(m in layer.text for m in mark) and (new := layer.replaced(pattern, by)):
-                inner.append((new, name))
+                inner.append((new, f"{how}>{name}" if how else name))
+        name = f"{how}>base64" if how else "base64"
         for m in _BASE64.finditer(layer.text):
-            if m[0] not in decoded:
-                decoded[m[0]] = _decoded(m[0])
-            if new := decoded[m[0]]:
-                a, b, _ = layer.source(*m.span())
-                inner.append((Mapped(new[0], np.full(len(new[0]), a), np.full(len(new[0]), b), np.ones(len(new[0]), bool)), new[1]))
+            for block in _blocks(layer.text, *m.span()):
+                for new in _unwrapped(layer, block, name):
+                    packed.append(new) if isinstance(new, Packed) else inner.append((new, name))
         for new, name in inner:
             place = (int(new.start[0]), int(new.end[-1]), new.text) if new.text else (0, 0, "")
             if place not in seen:
                 seen.add(place)
-                layers.append((new, f"{how}>{name}" if how else name))
+                layers.append((new, name))
+    return found, packed
+
+
+def scan_layers(text: str) -> list[Span]:
+    """Credentials in a text and in all that it encodes, in order of start and kind.
+
+    ``how`` names the encodings around a find. What the plain text shows is
+    always listed; an encoded find is added unless one of its kind covers it.
+    """
+    base = scan_plain(text)
+    found, packed = _encoded(text)
+    # by compressed data: kinds found in it and how, compressed data in it and how, and its length
+    shown: dict[bytes, tuple[set[tuple[str, str]], dict[bytes, str], int]] = {}
+    todo = [p.data for p in packed]
+    while todo:
+        if (data := todo.pop()) in shown:
+            continue
+        unpacked, finds, inner = Unpacked(_parts(data)), set(), {}
+        pieces, further = _content(iter(unpacked))
+        for piece in _texts(pieces):
+            more, deeper = _encoded(piece)
+            finds |= {(kind, ">".join(filter(None, [f"compressed{further}", how]))) for _, _, kind, how in scan_plain(piece) + more}
+            inner |= {p.data: f"compressed{further}>{p.how}" for p in deeper}
+        shown[data] = finds, inner, unpacked.used
+        todo += inner
+    for p in packed:
+        reached, near = {p.data: p.how}, [p.data]
+        while near:
+            at = near.pop()
+            for data, how in shown[at][1].items():
+                if data not in reached:
+                    reached[data] = f"{reached[at]}>{how}"
+                    near.append(data)
+        end = int(p.ends[min(np.searchsorted(p.sizes, shown[p.data][2]), len(p.ends) - 1)])
+        found += [(p.start, end, kind, f"{way}>{how}") for data, way in reached.items() for kind, how in shown[data][0]]
     if not found:
         return base
     return sorted(added(base, found), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

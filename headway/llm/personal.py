@@ -47,6 +47,12 @@ _BRACKETED = re.compile(rf"{_OPEN}(at|dot)\b{_CLOSE}", re.IGNORECASE)
 _SPOKEN = re.compile(r"(?<![\w.%+-])\w(?:[\w.%+-]{0,62}\w)?(?:\x20at\x20|@)[\w-]{1,63}(?:(?:\x20dot\x20|\.)[\w-]{1,63}){0,8}"
                      r"(?:\x20dot\x20|\.)(?:com|org|net|edu|gov|mil|int|info|biz|name|app|dev|[a-z]{2})(?!\w)", re.IGNORECASE)
 _SIGN = re.compile(r"\x20(at|dot)\x20", re.IGNORECASE)
+_SIGN_WORD = re.compile(r"(?<![a-z0-9])(?:at|dot)(?![a-z0-9])")
+# four numbers joined by dots, which may be written out, as may the digits
+_SAID = rf"{_NUMBER}(?:[\x20-]?{_NUMBER}){{0,2}}"
+_ADDRESS = re.compile(rf"(?<![A-Za-z0-9.+])(?:{_SAID}(?:\x20dot\x20{_SAID}){{3}}|{_NUMBER}{{1,3}}(?:(?:\x20dot\x20|\.){_NUMBER}{{1,3}}){{3}})(?![A-Za-z0-9]|\.[0-9])", re.IGNORECASE)
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_JOINT = re.compile(rf"[\x20,-]*(?<![0-9.+]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])[\x20,-]*|(?<=[0-9])[\x20,.-]+(?=[0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -101,8 +107,18 @@ def _disguised() -> tuple[dict[str, str], np.ndarray]:
     return to, known
 
 
+def _numerals(text: str) -> str:
+    return _WORD.sub(lambda w: DIGITS[w[0].lower()], text)
+
+
 def _digits(m: re.Match) -> str:
-    return re.sub(r"(?<=[0-9])[\x20,.-]+(?=[0-9])", "", _WORD.sub(lambda w: DIGITS[w[0].lower()], m[0])) if _WORD.search(m[0]) else m[0]
+    """A number with its digits together; IP addresses in it stay apart and keep their dots."""
+    return _JOINT.sub(lambda x: x[0] if _DIGIT.search(x[0]) else "", _numerals(m[0])) if _WORD.search(m[0]) else m[0]
+
+
+def _address(m: re.Match) -> str:
+    parts = re.split(r"\x20dot\x20|\.", m[0], flags=re.IGNORECASE)
+    return ".".join(re.sub(r"[\x20-]", "", _numerals(part)) for part in parts)
 
 
 def _sign(m: re.Match) -> str:
@@ -119,9 +135,10 @@ def undisguised(text: str) -> Mapped | None:
         if at.any():
             layer = layer.replaced(_NOT_ASCII, lambda m: to.get(m[0])) or layer
             low = layer.text.lower()
+    layer = layer.replaced(_ADDRESS, _address) or layer
     if _NUMBERS.search(low):
         layer = layer.replaced(_SPELLED, _digits) or layer
-    if "dot" in low or "at)" in low or "at]" in low or "at}" in low or "at>" in low:
+    if _SIGN_WORD.search(low):
         layer = layer.replaced(_BRACKETED, _sign) or layer
         layer = layer.replaced(_SIGN, _sign, within=_SPOKEN) or layer
     return layer if layer.text != text else None

@@ -181,9 +181,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Words are what white space parts. A word is removed if it lies in 50 consecutive
     words that also stand in a document with a smaller ``doc_id``, judged on the texts as
     given. ``kept`` has the other words, joined by one space, where any were removed, and is null where none were;
-    ``kept_sha256`` is the digest of the kept words either way. Null texts have no words. ``doc_id`` must be a non-null, unique integer; other columns are ignored.
+    ``kept_sha256`` is the digest of the kept words either way. Null texts have no words. ``doc_id`` must be a unique
+    integer; documents where it is null are neither earlier nor later than others and stay whole. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = given.where("doc_id is not null")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_document(found: DataFrame, kind: type) -> DataFrame:
@@ -197,5 +199,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     cut, _ = materialize(marked.select("doc_id", "text").join(places, "doc_id").mapInArrow(_kept, form))
     release(marked)
     # most documents repeat nothing: their texts are read in place, not shuffled
-    whole = docs.mapInArrow(_kept, form).join(cut.select("doc_id"), "doc_id", "left_anti")
+    whole = given.mapInArrow(_kept, form).join(cut.select("doc_id"), "doc_id", "left_anti")
     return whole.unionByName(cut)

@@ -27,11 +27,21 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, the first, of each group of near copies."""
-    further = near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    """Keep one document of each group of near copies: the first by ``doc_id``, missing ones last.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    """
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered, _ = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_copies(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row).alias("row"))
+    firsts = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    further, _ = materialize(groups.select(row).join(firsts.select(row), row, "left_anti"))
     if further.count() <= SENT_IDS:
         further = F.broadcast(further)
-    return docs.join(further, "doc_id", "left_anti").select(*docs.columns)
+    return numbered.join(further, row, "left_anti").select(*docs.columns)
 
 
 def free_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

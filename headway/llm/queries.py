@@ -7,22 +7,26 @@ source), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic) and
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.contamination import find_benchmark_passages
+from headway.llm.exact_copies import exact_copies
 from headway.llm.languages import fit_languages, identify_languages
 from headway.llm.near_copies import near_copies
 from headway.llm.nearest import nearest
 from headway.llm.packing import pack_documents
 from headway.llm.personal import find_personal_data
+from headway.llm.phrases import collocations
 from headway.llm.repeats import remove_repeats
 from headway.llm.secrets import find_secrets
 from headway.llm.sharding import assign_shards
 from headway.llm.spans import count_of, listed, plain
 from headway.llm.toxicity import learn_toxicity, score_toxicity
+from headway.llm.vector_codes import encode_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -109,3 +113,20 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document an earlier one also says, and a digest of the rest."""
     return remove_repeats(_table(spark, root, "documents")).drop("kept")
+
+
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, which one stays of those with the same text but for white space."""
+    return exact_copies(_table(spark, root, "documents"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A code of four bytes for every embedding, its error, and a digest of the codebooks."""
+    codes, books = encode_vectors(_table(spark, root, "embeddings"))
+    entries = ",".join(str(x) for book in books for entry in book.tolist() for x in entry)
+    return codes.withColumn("codebooks_sha256", F.lit(hashlib.sha256(entries.encode()).hexdigest()))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases."""
+    return collocations(_table(spark, root, "documents"))

@@ -57,6 +57,15 @@ class Windows:
             out[k] = self.whole[k] if k == 1 else self.whole[k] & shorter[:-1] & shorter[1:]
         return out
 
+    def frequent(self, bits: np.ndarray) -> dict[int, np.ndarray]:
+        """Runs in a table, all runs inside which are in it too: what shares a bit by chance seldom passes."""
+        out = {}
+        for k in self.key:
+            out[k] = self.within(bits, k)
+            if k > 1:
+                out[k] &= out[k - 1][:-1] & out[k - 1][1:]
+        return out
+
     def missed(self, proposed: np.ndarray, frequent: np.ndarray) -> dict[int, np.ndarray]:
         """Runs that were not counted though no run inside them was found to be rare."""
         before, out, open_ = self.counted(proposed), {}, None
@@ -74,8 +83,8 @@ def has(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
 
 
 def bit_table(keys: DataFrame, members: int) -> np.ndarray:
-    """A table with the bit of every key set: 16 bits a member, but at most 64 MB."""
-    size = min(max((16 * members).bit_length(), _SLICE_BITS), MOST_BITS)
+    """A table with the bit of every key set: 64 bits a member or more, but at most 64 MB."""
+    size = min(max((64 * members).bit_length(), _SLICE_BITS), MOST_BITS)
 
     def fill(key: tuple, rows: pa.Table) -> pa.Table:
         at = rows.column("key").to_numpy().view(np.uint64) >> np.uint64(64 - size) & np.uint64((1 << _SLICE_BITS) - 1)
@@ -144,8 +153,8 @@ def _spelled(bits):
                 for row in np.flatnonzero(np.diff(words.first)):
                     phrases[langs[at + row]] = langs[at + row], ""
                     counts[langs[at + row]] = counts.get(langs[at + row], 0) + int(words.first[row + 1] - words.first[row])
-                for k in windows.key:
-                    place = np.flatnonzero(windows.within(bits.value, k))
+                for k, which in windows.frequent(bits.value).items():
+                    place = np.flatnonzero(which)
                     keys, first, n = np.unique(windows.key[k][place], return_index=True, return_counts=True)
                     for key, i, more in zip(keys.tolist(), place[first].tolist(), n.tolist()):
                         if key not in counts:

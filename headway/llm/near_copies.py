@@ -103,7 +103,7 @@ def _packed(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for at, data, offsets in text_chunks(batch.column(1), 16 << 20):
+            for at, data, offsets in text_chunks(batch.column(1), 8 << 20):
                 ids = every[at : at + len(offsets) - 1]
                 sets = [s for cut, part, inner in text_chunks(_strings(data, offsets)) for s in shingle_sets(part, inner)]
                 sizes = np.array([len(s) for s in sets])

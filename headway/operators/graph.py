@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.service import service_tier
-from headway.session import cut_lineage, materialize
+from headway.session import cut_lineage, materialize, tidy
 
 # Per-node tables (labels, minima, community totals) with at most this many
 # rows are broadcast to the joins of a round; larger ones are shuffled. Row
@@ -85,6 +85,7 @@ def _small_star(e: DataFrame, rows: int) -> DataFrame:
         F.col("a") != F.col("b")).distinct()
 
 
+@tidy
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 60) -> DataFrame:
     """``(node, component)`` for every node on an edge; component = smallest

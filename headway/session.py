@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import atexit
+import functools
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -94,6 +96,20 @@ def release(*frames: DataFrame | None) -> None:
             df.unpersist()
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the result of an iterative job and delete the tables it stored on its way."""
+
+    @functools.wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        before = set(_stored)
+        result = cut_lineage(job(*args, **kwargs))
+        for path in _stored - before - {getattr(result, "stored_at", None)}:
+            _delete(result.sparkSession, path)
+        return result
+
+    return run
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     _stored.discard(path)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,28 +10,21 @@ materialised with ``cut_lineage`` so plans and retries stay short.
   (Kiveris et al. 2014), O(log² n) rounds.
 * ``louvain``               local moves and aggregation (Blondel et al. 2008).
 * ``leiden``                Louvain with a refinement step that splits each
-  community into its connected parts before aggregation, and a final split,
-  so every community is connected (after Traag, Waltman and van Eck 2019).
+  community into well-connected parts before aggregation, and a final split,
+  so every community is connected (Traag, Waltman and van Eck 2019, with the
+  best part instead of a random one).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.operators.service import service_tier
 from headway.session import cut_lineage, materialize, tidy
 
-# Per-node tables (labels, minima, community totals) with at most this many
-# rows are broadcast to the joins of a round; larger ones are shuffled. Row
-# counts come from metrics observed while each round's output is written.
-BROADCAST_ROWS = 500_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 # --------------------------------------------------------------------------- #
 # graph
 # --------------------------------------------------------------------------- #
@@ -64,10 +57,10 @@ def _both_ways(e: DataFrame) -> DataFrame:
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def _large_star(e: DataFrame, rows: int) -> DataFrame:
+def _large_star(e: DataFrame) -> DataFrame:
     d = _both_ways(e)
     m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.where(F.col("v") > F.col("u")).join(_maybe_broadcast(m, 2 * rows), "u").select(
+    out = d.where(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("x"), "m")
     # duplicates are harmless here: the small-star step that follows groups and
     # ends with a distinct
@@ -75,10 +68,10 @@ def _large_star(e: DataFrame, rows: int) -> DataFrame:
         F.col("a") != F.col("b"))
 
 
-def _small_star(e: DataFrame, rows: int) -> DataFrame:
+def _small_star(e: DataFrame) -> DataFrame:
     d = _both_ways(e).where(F.col("v") < F.col("u"))
     m = d.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = d.join(_maybe_broadcast(m, 2 * rows), "u").select(F.col("v").alias("x"), "m")
+    spokes = d.join(m, "u").select(F.col("v").alias("x"), "m")
     centre = m.select(F.col("u").alias("x"), "m")
     out = spokes.unionByName(centre)
     return out.select(F.least("x", "m").alias("a"), F.greatest("x", "m").alias("b")).where(
@@ -95,10 +88,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     no edge's smaller end is another edge's larger end, and no node hangs off
     two centres. One small job per round checks both.
     """
-    e, stats = materialize(_undirected(edges, src, dst), rows=F.count(F.lit(1)))
+    e = cut_lineage(_undirected(edges, src, dst))
     for _ in range(max_rounds):
-        rows = int(stats["rows"])
-        e, stats = materialize(_small_star(_large_star(e, rows), rows), rows=F.count(F.lit(1)))
+        e = cut_lineage(_small_star(_large_star(e)))
         roles = (e.select(F.col("a").alias("node"), F.lit(0).alias("leaf"))
                  .unionByName(e.select(F.col("b").alias("node"), F.lit(1).alias("leaf"))))
         per_node = roles.groupBy("node").agg(F.sum("leaf").alias("centres"),
@@ -120,15 +112,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 class _Graph:
     """Weighted graph at one aggregation level: directed link copies
-    ``(u, v, w)`` with u != v, and per-node ``(node, k, self_w)``."""
+    ``(u, v, w)`` with u != v, and per-node ``(node, k)`` with the weight of all
+    its links, those inside it counted twice. Half the sum of ``k`` is ``m``."""
 
-    def __init__(self, links: DataFrame, nodes: DataFrame, m: float, n_nodes: int):
-        self.links, self.nodes, self.m, self.n_nodes = links, nodes, m, n_nodes
-
-    def _b(self, df: DataFrame) -> DataFrame:
-        """Broadcast a per-node table joined to the links, when the graph is small
-        enough, so the links are not shuffled every round."""
-        return _maybe_broadcast(df, self.n_nodes)
+    def __init__(self, links: DataFrame, nodes: DataFrame, m: float):
+        self.links, self.nodes, self.m = links, nodes, m
 
     @staticmethod
     def from_edges(edges: DataFrame) -> "_Graph":
@@ -140,138 +128,163 @@ class _Graph:
         links = cut_lineage(
             e.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
                 e.select(F.col("b").alias("u"), F.col("a").alias("v"), "w")))
-        nodes, stats = materialize(links.groupBy(F.col("u").alias("node")).agg(
-            F.sum("w").alias("k")).withColumn("self_w", F.lit(0.0)),
-            total=F.sum("k"), n=F.count(F.lit(1)))
-        return _Graph(links, nodes, float(stats["total"] or 0.0) / 2.0, int(stats["n"]))
-
-    def modularity(self, comm: DataFrame, resolution: float) -> float:
-        cu = self._b(comm.select(F.col("node").alias("u"), F.col("c").alias("cu")))
-        cv = self._b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
-        inside = (self.links.join(cu, "u").join(cv, "v").where(F.col("cu") == F.col("cv"))
-                  .groupBy(F.col("cu").alias("c")).agg((F.sum("w") / 2).alias("lin")))
-        per = self.nodes.join(comm, "node").groupBy("c").agg(
-            F.sum("k").alias("tot"), F.sum("self_w").alias("lself"))
-        q = per.join(inside, "c", "left").agg(
-            F.sum((F.coalesce("lin", F.lit(0.0)) + F.col("lself")) / F.lit(self.m)
-                  - F.lit(resolution) * F.pow(F.col("tot") / F.lit(2 * self.m), 2)).alias("q"))
-        return float(q.first()["q"] or 0.0)
-
-    def move_round(self, comm: DataFrame, resolution: float, round_no: int,
-                   subsets: int) -> DataFrame:
-        """One synchronous round of best moves for a hash-chosen subset of nodes."""
-        m, g = F.lit(self.m), F.lit(resolution)
-        b = self._b
-        state = self.nodes.select("node", "k").join(comm, "node")
-        tot = state.groupBy("c").agg(F.sum("k").alias("tot"))
-        cv = b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
-        nb = self.links.join(cv, "v").groupBy("u", "cv").agg(F.sum("w").alias("kin"))
-        x = (nb.join(state.select(F.col("node").alias("u"), "k", "c"), "u")
-             .join(tot.select(F.col("c").alias("cv"), F.col("tot").alias("tot_cv")), "cv"))
-        own = x.where(F.col("cv") == F.col("c")).select(F.col("u").alias("node"),
-                                                          F.col("kin").alias("kin_own"))
-        gain = F.col("kin") / m - g * F.col("k") * F.col("tot_cv") / (F.lit(2.0) * m * m)
-        best = (x.where(F.col("cv") != F.col("c")).withColumn("gain", gain)
-                .groupBy(F.col("u").alias("node"))
-                .agg(F.min_by(F.struct("cv", "gain"), F.struct(-F.col("gain"), F.col("cv")))
-                     .alias("best")))
-        s = state.join(tot, "c").join(own, "node", "left").join(best, "node", "left")
-        stay = (F.coalesce("kin_own", F.lit(0.0)) / m
-                - g * F.col("k") * (F.col("tot") - F.col("k")) / (F.lit(2.0) * m * m))
-        chosen = F.pmod(F.xxhash64(F.col("node"), F.lit(round_no // subsets)),
-                        F.lit(subsets)) == F.lit(round_no % subsets)
-        move = chosen & F.col("best").isNotNull() & (F.col("best.gain") > stay + F.lit(1e-12))
-        return s.select("node", F.when(move, F.col("best.cv")).otherwise(F.col("c")).alias("c"),
-                        move.alias("moved"))
+        nodes, stats = materialize(links.groupBy(F.col("u").alias("node")).agg(F.sum("w").alias("k")),
+                                   total=F.sum("k"))
+        return _Graph(links, nodes, float(stats["total"] or 0.0) / 2.0)
+
+    def alone(self) -> DataFrame:
+        """Every node as its own community."""
+        return self.nodes.select("node", F.col("node").alias("c"))
+
+    def labelled(self, comm: DataFrame) -> DataFrame:
+        """Links with the communities of both ends, ``cu`` and ``cv``."""
+        return (self.links.join(comm.select(F.col("node").alias("u"), F.col("c").alias("cu")), "u")
+                .join(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v"))
+
+    def inside(self, comm: DataFrame, resolution: float) -> float:
+        """Modularity but for the links inside nodes, which moves do not change."""
+        links = self.labelled(comm).where("cu = cv").agg(F.sum("w").alias("w"))
+        squares = (self.nodes.join(comm, "node").groupBy("c").agg(F.sum("k").alias("k"))
+                   .agg(F.sum(F.col("k") * F.col("k")).alias("k2")))
+        w, k2 = links.join(squares).first()
+        return (w or 0.0) / (2 * self.m) - resolution * (k2 or 0.0) / (4 * self.m * self.m) if self.m else 0.0
+
+    def value(self, weight: Column, k: Column, total: Column, resolution: float) -> Column:
+        """Modularity that a node of degree ``k`` adds to a community it is no part of."""
+        return weight / self.m - F.lit(resolution) * k * total / (2 * self.m * self.m)
+
+    def wishes(self, comm: DataFrame, active: DataFrame | None, resolution: float) -> DataFrame:
+        """``(node, c, target, gain)`` of all nodes: where each ``active`` one would rather be, if anywhere."""
+        state = self.nodes.join(comm, "node")
+        totals = state.groupBy("c").agg(F.sum("k").alias("total"))
+        links = self.links if active is None else self.links.join(active.select(F.col("node").alias("u")), "u", "left_semi")
+        near = (links.join(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v")
+                .groupBy(F.col("u").alias("node"), "cv").agg(F.sum("w").alias("w"))
+                .join(state, "node").join(totals.select(F.col("c").alias("cv"), "total"), "cv"))
+        other = F.struct((-self.value(F.col("w"), F.col("k"), F.col("total"), resolution)).alias("loss"), F.col("cv").alias("target"))
+        near = near.groupBy("node").agg(F.min(F.when(F.col("cv") != F.col("c"), other)).alias("best"),
+                                        F.sum(F.when(F.col("cv") == F.col("c"), F.col("w"))).alias("own"))
+        stay = self.value(F.coalesce("own", F.lit(0.0)), F.col("k"), F.col("total") - F.col("k"), resolution)
+        gain = -F.col("best.loss") - stay
+        wish = gain > 1e-12
+        return state.join(totals, "c").join(near, "node", "left").select(
+            "node", "c", F.when(wish, F.col("best.target")).alias("target"), F.when(wish, gain).alias("gain"))
 
     def aggregate(self, comm: DataFrame) -> "_Graph":
-        cu = self._b(comm.select(F.col("node").alias("u"), F.col("c").alias("cu")))
-        cv = self._b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
-        lifted = self.links.join(cu, "u").join(cv, "v")
-        links = cut_lineage(lifted.where(F.col("cu") != F.col("cv")).groupBy(
+        """The graph whose nodes are the communities."""
+        links = cut_lineage(self.labelled(comm).where("cu <> cv").groupBy(
             F.col("cu").alias("u"), F.col("cv").alias("v")).agg(F.sum("w").alias("w")))
-        inner = lifted.where(F.col("cu") == F.col("cv")).groupBy(F.col("cu").alias("node")).agg(
-            (F.sum("w") / 2).alias("lin"))
-        nodes, stats = materialize(
-            self.nodes.join(comm, "node").groupBy(F.col("c").alias("node")).agg(
-                F.sum("k").alias("k"), F.sum("self_w").alias("self_w0"))
-            .join(inner, "node", "left")
-            .select("node", "k", (F.col("self_w0") + F.coalesce("lin", F.lit(0.0))).alias("self_w")),
-            n=F.count(F.lit(1)))
-        return _Graph(links, nodes, self.m, int(stats["n"]))
+        nodes = cut_lineage(self.nodes.join(comm, "node").groupBy(F.col("c").alias("node")).agg(F.sum("k").alias("k")))
+        return _Graph(links, nodes, self.m)
 
     def split_disconnected(self, comm: DataFrame) -> DataFrame:
         """Split each community into its connected parts; part label = smallest node."""
-        cu = self._b(comm.select(F.col("node").alias("u"), F.col("c").alias("cu")))
-        cv = self._b(comm.select(F.col("node").alias("v"), F.col("c").alias("cv")))
-        internal = (self.links.join(cu, "u").join(cv, "v").where(F.col("cu") == F.col("cv"))
-                    .where(F.col("u") < F.col("v")).select(F.col("u").alias("src"),
-                                                           F.col("v").alias("dst")))
-        parts = connected_components(internal)
+        parts = connected_components(self.labelled(comm).where("cu = cv and u < v"), "u", "v")
         return comm.join(parts, "node", "left").select(
             "node", F.coalesce(F.col("component"), F.col("node")).alias("c"))
 
 
-def _local_moves(g: _Graph, comm: DataFrame, resolution: float, max_rounds: int,
-                 subsets: int, patience: int) -> tuple[DataFrame, bool]:
-    """Rounds of moves until no node of any subset wants to move (a local
-    optimum) or ``patience`` rounds in a row brought no accepted gain."""
-    q = g.modularity(comm, resolution)
-    moved_any, idle, still = False, 0, 0
-    for r in range(max_rounds):
-        cand, stats = materialize(g.move_round(comm, resolution, r, subsets),
-                                  moved=F.count_if("moved"))
-        cand = cand.select("node", "c")
-        if not stats["moved"]:
-            idle, still = idle + 1, still + 1
-        else:
-            still = 0
-            q_new = g.modularity(cand, resolution)
-            if q_new > q + 1e-12:
-                comm, q, moved_any, idle = cand, q_new, True, 0
-                continue
-            idle += 1
-        # a whole epoch (every hash subset once, same seed) without any wanted move
-        settled = still >= subsets and (r + 1) % subsets == 0
-        if settled or idle >= patience:
-            break
-    return comm, moved_any
-
-
-def _communities(edges: DataFrame, resolution: float, refine: bool, max_levels: int,
-                 max_rounds: int, subsets: int) -> DataFrame:
-    g = base = _Graph.from_edges(edges)
-    membership = cut_lineage(g.nodes.select(F.col("node").alias("stop_id"),
-                                            F.col("node").alias("c")))
-    comm = g.nodes.select("node", F.col("node").alias("c"))
-    for level in range(max_levels):
-        comm, moved = _local_moves(g, comm, resolution, max_rounds, subsets, patience=2 * subsets)
-        if not moved and level > 0:
-            break
-        if refine:
-            parts = cut_lineage(g.split_disconnected(comm))
-            # refined parts become the next level's nodes, each starting in its community
-            start = parts.join(comm.withColumnRenamed("c", "community"), "node").select(
-                F.col("c").alias("node"), "community").distinct()
-            membership = cut_lineage(membership.join(parts.withColumnRenamed("c", "part"),
-                                                     membership["c"] == parts["node"])
-                                     .select("stop_id", F.col("part").alias("c")))
-            g = g.aggregate(parts)
-            comm = start.select("node", F.col("community").alias("c"))
-        else:
-            membership = cut_lineage(membership.join(comm.withColumnRenamed("c", "c2"),
-                                                     membership["c"] == comm["node"])
-                                     .select("stop_id", F.col("c2").alias("c")))
-            g = g.aggregate(comm)
-            comm = g.nodes.select("node", F.col("node").alias("c"))
-        if not moved:
-            break
+def _moved(wishes: DataFrame, does: Column) -> DataFrame:
+    return wishes.select("node", F.when(does, F.col("target")).otherwise(F.col("c")).alias("c"),
+                         does.alias("moved"), (F.col("target").isNotNull() & ~does).alias("waits"))
+
+
+def local_moves(g: _Graph, comm: DataFrame, resolution: float) -> tuple[DataFrame, bool]:
+    """Move nodes to the communities they gain most from, until no node would gain: a local optimum.
+
+    In each round half of the nodes that want to move do so at once. If that
+    does not raise modularity, only those move whose gain is the largest of all
+    that leave or enter either of their communities: their gains add up. So
+    modularity rises every round, and the rounds end. Only neighbours of moved nodes
+    look around in the next round; all do before the end.
+    """
+    q, active, moved_any, round_no = g.inside(comm, resolution), None, False, 0
+    while True:
+        wishes, stats = materialize(g.wishes(comm, active, resolution), wishes=F.count("target"))
+        if not stats["wishes"]:
+            if active is None:
+                return comm, moved_any
+            active = None
+            continue
+        wants = F.col("target").isNotNull()
+        half = wants & (F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(2)) == 0)
+        after = _moved(wishes, half)
+        new = g.inside(after, resolution)
+        if new <= q + 1e-12:
+            rank = F.struct("gain", "node")
+            touched = wishes.where(wants).select(F.explode(F.array("c", "target")).alias("at"), rank.alias("rank"))
+            first = touched.groupBy("at").agg(F.max("rank").alias("first"))
+            best = (wishes.where(wants).join(first.select(F.col("at").alias("c"), F.col("first.node").alias("leaves")), "c")
+                    .join(first.select(F.col("at").alias("target"), F.col("first.node").alias("enters")), "target")
+                    .where("node = leaves and node = enters").select("node", F.lit(True).alias("goes")))
+            after = cut_lineage(_moved(wishes.join(best, "node", "left"), F.coalesce("goes", F.lit(False))))
+            new = g.inside(after, resolution)
+        near = after.where("moved").select(F.col("node").alias("v"))
+        active = g.links.join(near, "v", "left_semi").select(F.col("u").alias("node")).unionByName(after.where("waits").select("node"))
+        comm, q, moved_any, round_no = after.select("node", "c"), new, True, round_no + 1
+
+
+def refined(g: _Graph, comm: DataFrame, resolution: float) -> DataFrame:
+    """Split each community into well-connected parts, grown from single nodes.
+
+    Nodes start alone. One that is well connected to the rest of its community, and still alone,
+    joins the part of it that adds most modularity, provided that part is well connected too: the links to the
+    rest of the community weigh at least what chance would give. Nodes never leave a part again, so all parts are connected.
+    Half of the nodes may join in a round; one whose best part is such a node itself waits. If several
+    join one part and would together lower modularity, only the first does.
+    """
+    inner = cut_lineage(g.labelled(comm).where("cu = cv").select("u", "v", "w"))
+    totals = g.nodes.join(comm, "node").groupBy("c").agg(F.sum("k").alias("k_all"))
+    state = g.nodes.join(comm, "node").join(totals, "c").select("node", "k", F.col("c").alias("community"), "k_all", F.col("node").alias("c"))
+    state = cut_lineage(state)
+    for round_no in itertools.count():
+        of = state.select(F.col("node").alias("v"), F.col("c").alias("cv"))
+        outward = (inner.join(state.select(F.col("node").alias("u"), F.col("c").alias("cu")), "u").join(of, "v")
+                   .where("cu <> cv").groupBy(F.col("cu").alias("c")).agg(F.sum("w").alias("out")))
+        parts = state.groupBy("c").agg(F.sum("k").alias("total"), F.count(F.lit(1)).alias("n"), F.first("k_all").alias("k_all")).join(outward, "c")
+        parts = parts.where(F.col("out") >= F.lit(resolution) * F.col("total") * (F.col("k_all") - F.col("total")) / (2 * g.m))
+        parts = parts.withColumn("joins", (F.col("n") == 1) & (F.pmod(F.xxhash64("c", F.lit(round_no)), F.lit(2)) == 0))
+        single = parts.where("n = 1").select(F.col("c").alias("u"), F.col("total").alias("k"), "joins")
+        near = (inner.join(single, "u").join(of, "v").groupBy(F.col("u").alias("node"), "cv", "k", "joins").agg(F.sum("w").alias("w"))
+                .join(parts.select(F.col("c").alias("cv"), "total", F.col("joins").alias("away")), "cv"))
+        near = near.withColumn("gain", g.value(F.col("w"), F.col("k"), F.col("total"), resolution)).where("gain > 1e-12")
+        choice = near.groupBy("node", "joins").agg(F.max(F.struct("gain", "cv", "k", "away")).alias("best")).select("node", "joins", "best.*")
+        entering = F.col("joins") & ~F.col("away")
+        same = Window.partitionBy("cv", entering)
+        both = F.pow(F.sum("k").over(same), 2) - F.sum(F.col("k") * F.col("k")).over(same)
+        joint = F.sum("gain").over(same) - F.lit(resolution) * both / (4 * g.m * g.m)
+        goes = entering & ((joint > 0) | (F.max(F.struct("gain", "node")).over(same)["node"] == F.col("node")))
+        state, stats = materialize(
+            state.join(choice.select("node", goes.alias("goes"), "cv"), "node", "left")
+            .select("node", "k", "community", "k_all", F.when(F.col("goes"), F.col("cv")).otherwise(F.col("c")).alias("c"), F.col("cv").alias("wish")),
+            wishes=F.count("wish"))
+        state = state.drop("wish")
+        if not stats["wishes"]:
+            return state.select("node", "c")
+
+
+def first_level(edges: DataFrame, resolution: float = 1.0) -> tuple[_Graph, DataFrame]:
+    """The graph of an edge list and its first communities, which both methods start from."""
+    g = _Graph.from_edges(edges)
+    return g, cut_lineage(local_moves(g, g.alone(), resolution)[0])
+
+
+def _communities(start: tuple[_Graph, DataFrame], resolution: float, refine: bool) -> DataFrame:
+    g, comm = base, _ = start
+    membership = base.alone().withColumnRenamed("node", "stop_id")
+    moved = True
+    while moved:
+        parts = cut_lineage(refined(g, comm, resolution)) if refine else comm
+        membership = cut_lineage(membership.join(parts.withColumnRenamed("c", "part"), membership["c"] == parts["node"])
+                                 .select("stop_id", F.col("part").alias("c")))
+        # the parts become the next level's nodes, each starting in its community
+        begins = parts.join(comm.withColumnRenamed("c", "community"), "node").select(F.col("c").alias("node"), "community").distinct()
+        g = g.aggregate(parts)
+        comm, moved = local_moves(g, cut_lineage(begins.select("node", F.col("community").alias("c"))), resolution)
+    membership = membership.join(comm.withColumnRenamed("c", "c2"), membership["c"] == comm["node"]).select(
+        "stop_id", F.col("c2").alias("c"))
     if refine:
-        membership = membership.join(comm.withColumnRenamed("c", "c2"),
-                                     membership["c"] == comm["node"]).select(
-            "stop_id", F.col("c2").alias("c"))
-        membership = base.split_disconnected(membership.withColumnRenamed("stop_id", "node")) \
-            .withColumnRenamed("node", "stop_id")
+        membership = base.split_disconnected(membership.withColumnRenamed("stop_id", "node")).withColumnRenamed("node", "stop_id")
     return numbered(membership, "c", "community_id")
 
 
@@ -286,23 +299,22 @@ def numbered(assignment: DataFrame, label: str, out: str) -> DataFrame:
     return assignment.join(ids, label).select("stop_id", out)
 
 
-def louvain(edges: DataFrame, resolution: float = 1.0, max_levels: int = 10,
-            max_rounds: int = 30, subsets: int = 2) -> DataFrame:
+@tidy
+def louvain(edges: DataFrame, resolution: float = 1.0, start: tuple[_Graph, DataFrame] | None = None) -> DataFrame:
     """Louvain communities of an undirected weighted graph ``(src, dst, weight)``.
 
-    Returns ``(stop_id, community_id)`` for every node on an edge. Nodes move
-    in hash-chosen subsets per round (simultaneous moves of all nodes can
-    oscillate); a round is kept only if modularity rises; ties go to the
-    smallest community label.
+    Returns ``(stop_id, community_id)`` for every node on an edge. No single node, and no
+    community as a whole, can move to another one and raise modularity. ``start`` is the
+    result of ``first_level``, if it is there already.
     """
-    return _communities(edges, resolution, False, max_levels, max_rounds, subsets)
+    return _communities(start or first_level(edges, resolution), resolution, False)
 
 
-def leiden(edges: DataFrame, resolution: float = 1.0, max_levels: int = 10,
-           max_rounds: int = 30, subsets: int = 2) -> DataFrame:
-    """Leiden-style communities: Louvain moves with refinement into connected
-    parts at every level; every returned community is connected."""
-    return _communities(edges, resolution, True, max_levels, max_rounds, subsets)
+@tidy
+def leiden(edges: DataFrame, resolution: float = 1.0, start: tuple[_Graph, DataFrame] | None = None) -> DataFrame:
+    """Leiden communities: like ``louvain``, but communities are taken apart into well-connected
+    parts before these are moved as wholes, and every returned community is connected."""
+    return _communities(start or first_level(edges, resolution), resolution, True)
 
 
 # --------------------------------------------------------------------------- #

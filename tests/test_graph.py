@@ -96,6 +96,47 @@ def test_leiden_communities_are_connected(spark):
     assert len(set(labels.values())) >= 3
 
 
+def random_graph(seed: int) -> list[tuple]:
+    rng = random.Random(seed)
+    pairs = {tuple(sorted(rng.sample(range(60), 2))) for _ in range(110)} | {(a, a + 1) for a in range(0, 59, 3)}
+    return [(f"n{a:02d}", f"n{b:02d}", float(rng.randint(1, 4))) for a, b in sorted(pairs)]
+
+
+@pytest.mark.parametrize("method, seed", [(graph.louvain, 1), (graph.leiden, 2)])
+def test_no_community_gains_by_joining_another(spark, method, seed):
+    edges = random_graph(seed)
+    community = {r.stop_id: r.community_id for r in method(spark.createDataFrame(edges, EDGES)).collect()}
+
+    def modularity(of: dict) -> float:
+        m, inside, degree = sum(w for _, _, w in edges), 0.0, {}
+        for a, b, w in edges:
+            inside += w * (of[a] == of[b])
+            for v in (a, b):
+                degree[of[v]] = degree.get(of[v], 0.0) + w
+        return inside / m - sum((d / (2 * m)) ** 2 for d in degree.values())
+
+    reached = modularity(community)
+    for a in set(community.values()):
+        for b in set(community.values()) - {a}:
+            assert modularity({v: b if c == a else c for v, c in community.items()}) <= reached + 1e-9
+
+
+def test_local_moves_end_where_no_node_gains(spark):
+    g = graph._Graph.from_edges(spark.createDataFrame(random_graph(3), EDGES))
+    comm, moved = graph.local_moves(g, g.alone(), 1.0)
+    assert moved and g.wishes(comm, None, 1.0).where("target is not null").count() == 0
+
+
+def test_badly_joined_community_is_taken_apart(spark):
+    cliques = [[f"{c}{i}" for i in range(5)] for c in "xy"]
+    edges = [(a, b, 1.0) for members in cliques for i, a in enumerate(members) for b in members[i + 1:]]
+    edges += [("x0", "y0", 1.0), ("z0", "z1", 100.0), ("y1", "z0", 1.0)]  # one link holds the cliques together
+    g = graph._Graph.from_edges(spark.createDataFrame(edges, EDGES))
+    joined = g.nodes.select("node", F.when(F.col("node").startswith("z"), "z").otherwise("xy").alias("c"))
+    parts = groups(graph.refined(g, joined, 1.0).withColumnRenamed("node", "stop_id"), "c")
+    assert parts == [*cliques, ["z0", "z1"]]
+
+
 def test_partition_quality_picks_one_primary(spark):
     edges = two_triangles(spark)
     good = graph.louvain(edges)

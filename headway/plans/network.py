@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from headway.operators import network
 from headway.plans.study import RETIRED_ROUTES, Study
 from headway.session import cut_lineage, scoped_table_path
 from headway.sinks import overwrite_table
+from headway.sources import geojson_scan, gtfs_feeds
 
 
 def select_routes(spark: SparkSession, root: str) -> DataFrame:
@@ -66,6 +67,20 @@ def refresh_network(spark: SparkSession, root: str) -> DataFrame:
                                   st.table("borough_shapes"), paths)
 
 
+def network_from_files(spark: SparkSession, root: str, feeds: Sequence[str], boundaries: str) -> DataFrame:
+    """Rebuild the three network tables of ``root`` from published files; return every served stop with its routes.
+
+    ``feeds`` are folders of GTFS text files, the leading feed first; ``boundaries`` is a GeoJSON file of boroughs.
+    """
+    paths = {t: scoped_table_path(spark, root, t) for t in ("routes", "stop_routes", "stops")}
+    tables = [gtfs_feeds(spark, feeds, t) for t in ("routes", "trips", "stop_times", "stops")]
+    refresh_network_tables(spark, *tables, geojson_scan(spark, boundaries), paths)
+    stored = {table: spark.read.parquet(path) for table, path in paths.items()}
+    names = stored["routes"].groupBy("route_id").agg(F.min("route_name").alias("route_name"))
+    return (stored["stop_routes"].join(stored["stops"].drop("geometry"), "stop_id", "left").join(names, "route_id", "left")
+            .select("stop_id", "route_id", "stop_name", "borough", "latitude", "longitude", "route_name"))
+
+
 def route_stop_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stops per study route, those in the borough, and those unknown to ``stops``."""
     st = Study(spark, root)

@@ -8,17 +8,26 @@ from pyspark.sql import types as T
 
 from headway.schemas import POLYGON
 
-_FEATURES = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
+_FEATURE = T.StructType([
+    T.StructField("type", T.StringType()),
     T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
     T.StructField("geometry", T.StructType([
         T.StructField("type", T.StringType()),
         T.StructField("coordinates", T.StringType()),
     ])),
-])))])
+])
 
 
 def _features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_FEATURES).option("multiLine", True).json(path).select(F.inline("features"))
+    """One row per feature. Files with a feature to a line, as most exports have, are read by many tasks."""
+    line = F.rtrim(F.col("value"))
+    feature = F.from_json(F.when(line.endswith(","), F.expr("substr(rtrim(value), 1, length(rtrim(value)) - 1)")).otherwise(line), _FEATURE)
+    lines = spark.read.text(path).select("value", feature.alias("feature"))
+    alone = F.coalesce(F.col("feature.type") == "Feature", F.lit(False))
+    if lines.where(F.col("value").rlike(r'"Feature"|"features"\s*:\s*\[\s*\{') & ~alone).isEmpty():
+        return lines.where(alone).select("feature.*")
+    collection = T.StructType([T.StructField("features", T.ArrayType(_FEATURE))])
+    return spark.read.schema(collection).option("multiLine", True).json(path).select(F.inline("features"))
 
 
 def point_scan(spark: SparkSession, path: str) -> DataFrame:

@@ -18,11 +18,16 @@ def gtfs_scan(spark: SparkSession, feed_dir: str, table: str,
     is null ("NA" stays text); doubled quotes inside quoted fields are read
     as one quote. ``columns`` picks columns by name, absent ones are null.
     ``line_no`` increases in file order, for "earliest line wins" rules.
+    A large file is read by many tasks, unless some field holds a line break.
     """
+    path = f"{feed_dir.rstrip('/')}/{table}.txt"
+    # a line break inside quotes leaves an odd number of quotes on a line; such a file cannot be cut anywhere
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    whole = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     df = (spark.read.option("header", True).option("inferSchema", False)
-          .option("quote", '"').option("escape", '"').option("multiLine", True)
-          .csv(f"{feed_dir.rstrip('/')}/{table}.txt"))
-    df = df.withColumn("line_no", F.monotonically_increasing_id())
+          .option("quote", '"').option("escape", '"').option("multiLine", whole).csv(path))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    df = df.select("*", (F.shiftleft(F.col("_metadata.file_block_start"), 20) + row).alias("line_no"))
     if columns is None:
         return df
     picked = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns]

@@ -26,3 +26,21 @@ def quarter_hour_slot(ts: Column | str = "collected_at", seconds: int = SLOT_SEC
     micros = F.unix_micros(col)
     width = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, width))
+
+
+def service_minute(clock: Column | str) -> Column:
+    """Minutes that a timetable time ``HH:MM:SS`` lies after the start of the service day; hours may pass 24."""
+    part = F.split(clock, ":")
+    hours, minutes, seconds = (F.try_element_at(part, F.lit(k)).try_cast("int") for k in (1, 2, 3))
+    return hours * 60 + minutes + seconds / 60
+
+
+def service_day_start(day: Column, zone: str) -> Column:
+    """Start of a timetable's day in ``zone``, as Unix microseconds: 12 hours before noon, whatever the clocks do."""
+    noon = F.timestamp_micros(F.unix_date(day) * F.lit(86_400_000_000) + F.lit(43_200_000_000))
+    return F.unix_micros(F.to_utc_timestamp(noon, zone)) - F.lit(43_200_000_000)
+
+
+def local_date(ts: Column | str, zone: str) -> Column:
+    """Calendar date in ``zone``, whatever the session's time zone."""
+    return utc_date(F.from_utc_timestamp(ts, zone))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators import equity
+from headway.operators.coverage import covered_share
 from headway.operators.recommend import recommendations as rank_recommendations
 from headway.plans.study import Study
 from headway.session import scoped_table_path
@@ -81,3 +83,12 @@ def neighbourhood_scorecard(spark: SparkSession, root: str) -> DataFrame:
     st = Study(spark, root)
     bridge = equity.tract_nta(st.table("tracts"), st.table("nta_shapes"))
     return equity.neighbourhood_scorecard(bridge, st.overlay, st.stop_tiers)
+
+
+def tract_walk_coverage(spark: SparkSession, root: str, radius_m: float = 400.0) -> DataFrame:
+    """Share of each tract within walking distance of a bus stop, and the households beyond it, taken as evenly spread."""
+    st = Study(spark, root)
+    share = covered_share(st.table("tracts"), "tract_id", st.stops, radius_m)
+    counts = st.table("tract_counts").select("tract_id", "households")
+    return (share.join(st.census.select("tract_id", "transit_dependent"), "tract_id", "left").join(counts, "tract_id", "left")
+            .select("tract_id", "transit_dependent", "covered_share", (F.col("households") * (1 - F.col("covered_share"))).alias("households_beyond")))

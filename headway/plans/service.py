@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headway.functions.routes import qualify_route_id
 from headway.operators import headways, network, service
-from headway.plans.study import Study
+from headway.plans.study import CITY_ZONE, SERVICE_DAYS, Study
 
 
 def route_vehicle_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -89,3 +91,12 @@ def scheduled_headways(spark: SparkSession, root: str) -> DataFrame:
 def redesign_stop_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Bus frequency of each stop before and after the network redesign."""
     return Study(spark, root).frequency_change
+
+
+def service_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles observed on each route and day against the trips planned to be under way."""
+    st = Study(spark, root)
+    routes = network.select_routes(st.table("gtfs_routes")).select(
+        F.col("route_id").alias("bare_route_id"), qualify_route_id("agency_id", "route_id").alias("route_id"))
+    calendar = spark.createDataFrame([(s, d) for s, days in SERVICE_DAYS.items() for d in days], "service_id string, weekday int")
+    return headways.service_delivery(st.positions, st.activity, routes, st.table("gtfs_trips"), st.table("gtfs_stop_times"), calendar, CITY_ZONE)

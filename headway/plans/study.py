@@ -27,6 +27,10 @@ REDESIGN_DATE = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 # Qualified ids of routes retired by the soft-delete job by default.
 RETIRED_ROUTES = ("MTA NYCT_Q12", "MTABC_QM9", "MTA NYCT_Q404")
 
+# The city's clock, and the weekdays (0 is Monday) on which each timetable service runs.
+CITY_ZONE = "America/New_York"
+SERVICE_DAYS = {"QV_W26": range(5), "BC_W26": range(5), "QV_A26": [5], "BC_A26": [5], "QV_U26": [6], "BC_U26": [6]}
+
 
 class Study:
     """Derived tables of one input folder."""

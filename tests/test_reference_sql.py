@@ -58,6 +58,7 @@ JOBS = {
     "stop_graph": communities.stop_graph,
     "stop_pairs_within": access.stop_pairs_within,
     "scheduled_headways": service.scheduled_headways,
+    "service_delivery": service.service_delivery,
     "route_headway_profile": service.route_headway_profile,
     "redesign_stop_frequency": service.redesign_stop_frequency,
     "redesign_equity_effect": equity.redesign_equity_effect,

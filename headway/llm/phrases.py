@@ -4,9 +4,9 @@ Frequent phrases are mined as Toivonen does. A sample proposes phrases. A full p
 then counts every proposed phrase and the border around them: phrases that are not
 proposed though both phrases of one word less inside them are. If a phrase of the border turns out to be
 frequent, longer ones may have been missed, and a further pass counts all that
-could still be frequent. A last pass counts the frequent phrases by their words.
+could still be frequent. A last pass spells out the frequent phrases.
 
-Until then phrases are known by 64-bit hashes. Sets of hashes reach the tasks as
+Until then phrases are known by 64-bit hashes, and each by one text that holds it, which alone spells it. Sets of hashes reach the tasks as
 tables of bits of bounded size. A full table lets through more phrases to be
 counted, and hides none.
 """
@@ -25,7 +25,7 @@ from headway.session import materialize, release
 
 LONGEST = 5
 SAMPLE = 0.1
-HELD_KEYS = 1 << 21
+HELD_KEYS = 1 << 20
 MOST_BITS = 29
 _SLICE_BITS = 16
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -36,10 +36,11 @@ _BREAK = np.isin(np.arange(256), list(_BREAKS))
 class Windows:
     """All runs of 1 to ``LONGEST`` words of some texts; ``key[k][i]`` is that of the ``k`` words from word ``i``."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lang: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lang: np.ndarray, place: np.ndarray):
         self.words = scan(data, offsets, _INSIDE, lower=True)
         piece = np.cumsum(_BREAK[self.words.data])[self.words.start] + self.words.row
         lang = mixed(lang.view(np.uint64))[self.words.row]
+        self.place = place[self.words.row]
         self.key, self.whole = {}, {}
         for k in range(1, min(LONGEST, len(self.words)) + 1):
             key = mixed(rolled(self.words.key, k) ^ lang[: len(piece) - k + 1])
@@ -99,73 +100,82 @@ def bit_table(keys: DataFrame, members: int) -> np.ndarray:
     return out.ravel()
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spot(key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Hash of a phrase together with the text that spells it."""
+    return mixed(key ^ mixed(place.view(np.uint64)))
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
+    keys, counts, places = keys[order], counts[order], places[order]
     start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[start], np.add.reduceat(counts, start) if len(keys) else counts
+    return keys[start], np.add.reduceat(counts, start) if len(keys) else counts, places[start]
 
 
 def _windows(batch: pa.RecordBatch) -> Iterator[tuple[int, Windows]]:
-    lang = batch.column("lang_key").to_numpy()
+    lang, place = batch.column("lang_key").to_numpy(), batch.column("place").to_numpy()
     for at, data, offsets in text_chunks(batch.column("text")):
-        yield at, Windows(data, offsets, lang[at : at + len(offsets) - 1])
+        rows = slice(at, at + len(offsets) - 1)
+        yield at, Windows(data, offsets, lang[rows], place[rows])
 
 
 def _count(chosen: Callable[[Windows], dict[int, np.ndarray]], least: int = 1):
     """Count the chosen runs of a task's texts; ones seen fewer than ``least`` times in it are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(keys[counts >= least].view(np.int64)), pa.array(counts[counts >= least])], ["key", "n"])
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def rows(keys: np.ndarray, counts: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+            kept = counts >= least
+            return pa.RecordBatch.from_arrays([pa.array(x[kept].view(np.int64)) for x in (keys, counts, places)], ["key", "n", "place"])
 
-        held, size = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        held, size = [none], 0
         for batch in batches:
             for _, windows in _windows(batch):
-                found = [windows.key[k][which] for k, which in chosen(windows).items()]
-                held.append(np.unique(np.concatenate(found or [held[0][0][:0]]), return_counts=True))
-                size += len(held[-1][0])
+                found = [(windows.key[k][which], windows.place[: len(which)][which]) for k, which in chosen(windows).items()]
+                keys, places = map(np.concatenate, zip(*found)) if found else none[:2]
+                keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                held.append((keys, counts, places[first]))
+                size += len(keys)
                 if size > HELD_KEYS:
                     held = [_summed(*map(np.concatenate, zip(*held)))]
                     size = len(held[0][0])
                     if size > HELD_KEYS // 2:
                         yield rows(*held[0])
-                        held, size = [(held[0][0][:0], held[0][1][:0])], 0
+                        held, size = [none], 0
         yield rows(*_summed(*map(np.concatenate, zip(*held))))
 
     return run
 
 
-def _spelled(bits):
-    """Count the runs in a table by their words, ``phrase``, and all words of a language as the empty phrase."""
+def _spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = spot(batch.column("key").to_numpy().view(np.uint64), batch.column("place").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["key"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases, counts = {}, {}
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([phrases[key][0] for key in counts], pa.string()), pa.array([phrases[key][1] for key in counts], pa.string()),
-                                               pa.array(list(counts.values()), pa.int64())], ["lang", "phrase", "n"])
+def _spelled(frequent, spots):
+    """Spell frequent runs in the texts chosen for them, and count all words of each language as the empty phrase."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[str, int] = {}
         for batch in batches:
-            langs = batch.column("lang").to_pylist()
+            langs, found = batch.column("lang").to_pylist(), {}
             for at, windows in _windows(batch):
                 words = windows.words
                 for row in np.flatnonzero(np.diff(words.first)):
-                    phrases[langs[at + row]] = langs[at + row], ""
-                    counts[langs[at + row]] = counts.get(langs[at + row], 0) + int(words.first[row + 1] - words.first[row])
-                for k, which in windows.frequent(bits.value).items():
-                    place = np.flatnonzero(which)
-                    keys, first, n = np.unique(windows.key[k][place], return_index=True, return_counts=True)
-                    for key, i, more in zip(keys.tolist(), place[first].tolist(), n.tolist()):
-                        if key not in counts:
+                    total[langs[at + row]] = total.get(langs[at + row], 0) + int(words.first[row + 1] - words.first[row])
+                for k, which in windows.frequent(frequent.value).items():
+                    place = np.flatnonzero(which & has(spots.value, spot(windows.key[k], windows.place[: len(which)])))
+                    keys, first = np.unique(windows.key[k][place].view(np.int64), return_index=True)
+                    for key, i in zip(keys.tolist(), place[first].tolist()):
+                        if key not in found:
                             text = b" ".join(words.data[a:b].tobytes() for a, b in zip(words.start[i : i + k], words.end[i : i + k]))
-                            phrases[key] = langs[at + words.row[i]], text.decode(errors="replace")
-                            counts[key] = 0
-                        counts[key] += more
-                if len(counts) > HELD_KEYS // 4:
-                    yield rows()
-                    phrases, counts = {}, {}
-        yield rows()
+                            found[key] = langs[at + words.row[i]], text.decode(errors="replace")
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([x for x, _ in found.values()], pa.string()),
+                                              pa.array([x for _, x in found.values()], pa.string()), pa.nulls(len(found), pa.int64())], ["key", "lang", "phrase", "words"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(total), pa.int64()), pa.array(list(total), pa.string()), pa.array([""] * len(total), pa.string()),
+                                          pa.array(list(total.values()), pa.int64())], ["key", "lang", "phrase", "words"])
 
     return run
 
@@ -178,11 +188,11 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    texts = docs.select(F.col("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
+    texts = docs.select(F.col("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.xxhash64("text").alias("place"))
 
     def passed(texts: DataFrame, count, least: float) -> tuple[DataFrame, int]:
-        found = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        stored, seen = materialize(found.select("key"), members=F.count(F.lit(1)))
+        found = texts.mapInArrow(count, "key long, n long, place long").groupBy("key").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
+        stored, seen = materialize(found.where(F.col("n") >= least), members=F.count(F.lit(1)))
         return stored, seen["members"]
 
     keys, members = passed(texts.sample(SAMPLE, 1), _count(lambda windows: windows.whole, 2), SAMPLE * least / 2)
@@ -193,13 +203,13 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     if border_failed(keys, proposed):
         # whatever is frequent holds no run that was found rare, so this pass leaves nothing out
         more, further = passed(texts, _count(lambda windows: windows.missed(proposed.value, frequent.value)), least)
-        every = context.broadcast(bit_table(keys.unionByName(more), members + further))
-        release(more)
-    else:
-        every = frequent
-    release(keys)
-    spelled = texts.mapInArrow(_spelled(every), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return materialize(spelled.where((F.col("n") >= least) | (F.col("phrase") == "")))[0]
+        keys, members = keys.unionByName(more), members + further
+        frequent = context.broadcast(bit_table(keys, members))
+    spots = context.broadcast(bit_table(keys.mapInArrow(_spots, "key long"), members))
+    spelled, _ = materialize(texts.mapInArrow(_spelled(frequent, spots), "key long, lang string, phrase string, words long"))
+    phrases = spelled.where("key is not null").groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("p")).join(keys, "key")
+    totals = spelled.where("key is null").groupBy("lang", "phrase").agg(F.sum("words").alias("n"))
+    return materialize(phrases.select("p.lang", "p.phrase", "n").unionByName(totals))[0]
 
 
 def border_failed(keys: DataFrame, proposed) -> bool:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.geo import EARTH_RADIUS_M, haversine_m, polygon_edges
@@ -34,54 +34,59 @@ def _c(col: Column | str) -> Column:
 
 def polygon_cells(polygons: DataFrame, key: str, geometry: str = "geometry",
                   cell_deg: float = POLYGON_CELL_DEG) -> DataFrame:
-    """Grid cells covering each polygon's bounding box, with the edges a point in
-    the cell can cross.
+    """Grid cells that meet each polygon, with what a point in the cell needs to be tested.
 
-    A ray cast east from a point in cell (cx, cy) can only cross edges whose
-    latitude range meets the cell's band and whose eastern end lies at or east
-    of the cell's western side, so each cell keeps just those edges. Cells
-    with no such edge hold no interior point and are dropped. The bands are
-    padded, which can only add edges that the exact test then ignores.
+    A cell keeps only the edges that pass through it. All others are summed up
+    in one bit: take a point's eastward ray to the cell's eastern side, then
+    follow that side north. The bit, ``odd``, says whether the boundary crosses
+    the side an odd number of times above the cell. An edge through the cell that
+    continues beyond the eastern side ends there at latitude ``beyond``. A
+    boundary of any length is thus stored about once, however many cells it encloses.
 
-    Output: ``cx, cy, candidates array<struct<key, edges>>``, one row per cell.
+    Output: ``cx, cy, candidates array<struct<key, odd, edges>>``, one row per cell.
     """
-    pad = cell_deg * 1e-6
-    edges = polygon_edges(geometry)
+    size, pad = F.lit(cell_deg), cell_deg * 1e-6
     # each part is a polygon of its own: a point in two overlapping parts is inside
-    parts = polygons.select(F.col(key).alias("key"), F.explode(geometry).alias("part")).select(
-        "key", F.array("part").alias(geometry))
-    with_edges = parts.select("key", edges.alias("edges")).where(
-        F.size("edges") > 0)
-    boxed = with_edges.select(
-        "key", "edges",
-        F.array_min(F.transform("edges", lambda e: F.least(e["x1"], e["x2"]))).alias("minx"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e["x1"], e["x2"]))).alias("maxx"),
-        F.array_min(F.transform("edges", lambda e: F.least(e["y1"], e["y2"]))).alias("miny"),
-        F.array_max(F.transform("edges", lambda e: F.greatest(e["y1"], e["y2"]))).alias("maxy"),
-    )
-    size = F.lit(cell_deg)
-    cells = (
-        boxed
-        .withColumn("cx", F.explode(F.sequence(F.floor(F.col("minx") / size),
-                                               F.floor(F.col("maxx") / size))))
-        .withColumn("cy", F.explode(F.sequence(F.floor(F.col("miny") / size),
-                                               F.floor(F.col("maxy") / size))))
-    )
-    lo_y = F.col("cy") * size - pad
-    hi_y = (F.col("cy") + 1) * size + pad
-    lo_x = F.col("cx") * size - pad
-    banded = cells.select(
-        "key", "cx", "cy",
-        F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= lo_y)
-                 & (F.least(e["y1"], e["y2"]) <= hi_y)
-                 & (F.greatest(e["x1"], e["x2"]) >= lo_x)).alias("edges"),
-    ).where(F.size("edges") > 0)
-    return banded.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("key", "edges")).alias("candidates"))
-
-
-def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
-    """Even-odd test: odd number of eastward ray crossings and not on any edge.
+    parts = polygons.select(F.col(key).alias("key"), F.explode(geometry).alias("part")).distinct()
+    edges = parts.select("key", F.xxhash64("part").alias("part"), F.explode(polygon_edges(F.array("part"))).alias("e"))
+    west, east = F.least("e.x1", "e.x2"), F.greatest("e.x1", "e.x2")
+    columns = edges.withColumn("cx", F.explode(F.sequence(F.floor((west - pad) / size), F.floor((east + pad) / size))))
+    # sides are padded, so that a point that rounding puts outside its cell is still judged rightly
+    left, right = F.col("cx") * size - pad, (F.col("cx") + 1) * size + pad
+    x1, y1, x2, y2 = (F.col(f"e.{c}") for c in ("x1", "y1", "x2", "y2"))
+
+    def height_at(x: Column) -> Column:
+        """Latitude of the edge at ``x``, or at its end nearest to there."""
+        share = (F.least(F.greatest(x, west), east) - x1) / (x2 - x1)
+        return F.least(F.greatest(y1 + share * (y2 - y1), F.least(y1, y2)), F.greatest(y1, y2))
+
+    enters = F.when(x1 == x2, y1).otherwise(height_at(left))
+    leaves = F.when(x1 == x2, y2).otherwise(height_at(right))
+    through = columns.where((west <= right) & (east >= left)).select(
+        "key", "part", "cx", "e", F.floor((F.least(enters, leaves) - pad) / size).alias("low"),
+        F.floor((F.greatest(enters, leaves) + pad) / size).alias("high"),
+        F.when(x1 > right, y1).when(x2 > right, y2).alias("beyond"))
+    # partitioned by column, which serves both the cells and the sums down each column
+    listed = (through.withColumn("cy", F.explode(F.sequence("low", "high"))).repartition("key", "part", "cx")
+              .groupBy("key", "part", "cx", "cy").agg(
+                  F.collect_list(F.struct("e.*", "beyond")).alias("edges"),
+                  F.count_if(F.col("beyond").isNotNull() & (F.col("cy") == F.col("low"))).alias("crossings")))
+    down = Window.partitionBy("key", "part", "cx").orderBy(F.desc("cy"))
+    below = F.sum("crossings").over(down.rowsBetween(Window.unboundedPreceding, 0))
+    summed = listed.select("key", "cx", "cy", "edges", ((below - F.col("crossings")) % 2 == 1).alias("odd"),
+                           (below % 2 == 1).alias("inner"), F.lead("cy").over(down).alias("next"))
+    # cells that no edge passes through lie wholly inside or wholly outside
+    gap = F.when(F.col("inner") & (F.col("next") < F.col("cy") - 1), F.sequence(F.col("next") + 1, F.col("cy") - 1))
+    none = F.slice("edges", 1, 0)
+    own = F.array(F.struct("cy", "odd", "edges"))
+    inner = F.transform(F.coalesce(gap, F.array().cast("array<bigint>")),
+                        lambda cy: F.struct(cy.alias("cy"), F.lit(True).alias("odd"), none.alias("edges")))
+    cells = summed.select("key", "cx", F.explode(F.concat(own, inner)).alias("c")).select("key", "cx", "c.*")
+    return cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("key", "odd", "edges")).alias("candidates"))
+
+
+def strictly_inside(candidate: Column, px: Column, py: Column) -> Column:
+    """Even-odd test of a point against one candidate of its cell: inside, and not on any edge.
 
     Uses cross products only, so no division can fail. Summed over all rings
     of one part, the parity gives "inside the part and outside its holes".
@@ -90,7 +95,8 @@ def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
         dy = e["y2"] - e["y1"]
         straddles = (e["y1"] > py) != (e["y2"] > py)
         d = (e["x1"] - px) * dy - (e["y1"] - py) * (e["x2"] - e["x1"])
-        return straddles & (d * dy > 0)
+        # an edge is met by the ray, by the way north along the cell's side, or by both
+        return (straddles & (d * dy > 0)) != F.coalesce(e["beyond"] > py, F.lit(False))
 
     def on_edge(e: Column) -> Column:
         cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
@@ -98,8 +104,8 @@ def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
                 & (px >= F.least(e["x1"], e["x2"])) & (px <= F.greatest(e["x1"], e["x2"]))
                 & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
 
-    crossings = F.size(F.filter(edges, crosses))
-    return (F.pmod(crossings, F.lit(2)) == 1) & ~F.exists(edges, on_edge)
+    edges = candidate["edges"]
+    return ((F.size(F.filter(edges, crosses)) % 2 == 1) != candidate["odd"]) & ~F.exists(edges, on_edge)
 
 
 def polygon_lookup(points: DataFrame, lon: str, lat: str, polygons: DataFrame, key: str,
@@ -120,8 +126,7 @@ def polygon_lookup(points: DataFrame, lon: str, lat: str, polygons: DataFrame, k
                          "left")
     px, py = F.col(lon), F.col(lat)
     hits = F.transform(
-        F.filter(F.coalesce(F.col("candidates"), F.array()),
-                 lambda c: strictly_inside(c["edges"], px, py)),
+        F.filter(F.coalesce(F.col("candidates"), F.array()), lambda c: strictly_inside(c, px, py)),
         lambda c: c["key"])
     return joined.withColumn(out, F.array_distinct(hits)).drop("_cx", "_cy", "cx", "cy", "candidates")
 
@@ -147,49 +152,51 @@ def radius_cell_size(radius_m: float, max_abs_lat: float,
     return width, height
 
 
-def _max_abs_lat(*frames: tuple[DataFrame, str]) -> float:
-    found = 0.0
-    for df, lat in frames:
-        row = df.agg(F.max(F.abs(F.col(lat))).alias("m")).first()
-        if row is not None and row["m"] is not None:
-            found = max(found, float(row["m"]))
-    return found
-
+def _columns_of(band: Column, radius_m: float, height: float) -> Column:
+    """How many equal cells the latitude band is cut into around the globe.
 
-def _neighbours() -> Column:
-    """The nine (dx, dy) cell offsets around and including a cell."""
-    return F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
-                     for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    Each is wide enough that points of this and the adjacent bands within
+    ``radius_m`` lie in the same or in adjacent cells (see ``radius_cell_size``).
+    """
+    furthest = F.least(F.lit(90.0), (F.greatest(F.abs(band), F.abs(band + 1)) + 1) * height)
+    s = math.sin(radius_m / EARTH_RADIUS_M / 2) / F.greatest(F.cos(F.radians(furthest)), F.lit(1e-12))
+    reach = F.degrees(2 * F.asin(F.least(s, F.lit(1.0)))) * 1.000001
+    return F.greatest(F.lit(1), F.floor(360 / reach))
 
 
 def radius_pairs(left: DataFrame, left_lat: str, left_lon: str,
                  right: DataFrame, right_lat: str, right_lon: str,
-                 radius_m: float, distance_col: str = "distance_m",
-                 max_abs_lat: float | None = None) -> DataFrame:
+                 radius_m: float, distance_col: str = "distance_m") -> DataFrame:
     """All (left, right) row pairs whose haversine distance is at most ``radius_m``.
 
-    Rows with a null coordinate never pair. ``right`` is copied into its nine
-    neighbouring cells (pass the smaller side there); every pair within the
-    radius then meets exactly once, in the left row's cell. Column names of
-    the two sides must not clash.
+    Rows with a null coordinate never pair. The grid has bands of latitude, each
+    with cells of its own width, and closes at 180 degrees: points near a pole
+    do not widen the cells elsewhere. ``right`` is copied into the neighbouring
+    cells of its own and the adjacent bands (pass the smaller side there); every pair
+    within the radius then meets exactly once, in the left row's cell. Column names
+    of the two sides must not clash.
     """
     left = left.where(F.col(left_lat).isNotNull() & F.col(left_lon).isNotNull())
     right = right.where(F.col(right_lat).isNotNull() & F.col(right_lon).isNotNull())
-    if max_abs_lat is None:
-        max_abs_lat = _max_abs_lat((left, left_lat), (right, right_lat))
-    width, height = radius_cell_size(radius_m, max_abs_lat)
-    w, h = F.lit(width), F.lit(height)
-    lcell = left.withColumn("_gx", F.floor(F.col(left_lon) / w)).withColumn(
-        "_gy", F.floor(F.col(left_lat) / h))
-    rcell = (right.withColumn("_n", F.explode(_neighbours()))
-             .withColumn("_hx", F.floor(F.col(right_lon) / w) + F.col("_n.dx"))
-             .withColumn("_hy", F.floor(F.col(right_lat) / h) + F.col("_n.dy"))
-             .drop("_n"))
+    height = math.degrees(radius_m / EARTH_RADIUS_M) * 1.000001 or 1e-6
+
+    def cell(lon: str, columns: str) -> Column:
+        return F.least(F.floor(F.pmod(F.col(lon), F.lit(360.0)) * F.col(columns) / 360), F.col(columns) - 1)
+
+    lcell = (left.withColumn("_gy", F.floor(F.col(left_lat) / height))
+             .withColumn("_gn", _columns_of(F.col("_gy"), radius_m, height))
+             .withColumn("_gx", cell(left_lon, "_gn")))
+    band = F.floor(F.col(right_lat) / height)
+    near = F.array_distinct(F.array(*[F.pmod(F.col("_hc") + d, F.col("_hn")) for d in (-1, 0, 1)]))
+    rcell = (right.withColumn("_hy", F.explode(F.array(band - 1, band, band + 1)))
+             .withColumn("_hn", _columns_of(F.col("_hy"), radius_m, height))
+             .withColumn("_hc", cell(right_lon, "_hn"))
+             .withColumn("_hx", F.explode(near)))
     joined = lcell.join(rcell, (lcell["_gx"] == rcell["_hx"]) & (lcell["_gy"] == rcell["_hy"]))
     dist = haversine_m(F.col(left_lat), F.col(left_lon), F.col(right_lat), F.col(right_lon))
     return (joined.withColumn(distance_col, dist)
             .where(F.col(distance_col) <= F.lit(radius_m))
-            .drop("_gx", "_gy", "_hx", "_hy"))
+            .drop("_gx", "_gy", "_gn", "_hx", "_hy", "_hn", "_hc"))
 
 
 def self_radius_pairs(points: DataFrame, key: str, lat: str, lon: str, radius_m: float,
@@ -303,8 +310,8 @@ def polygon_overlap(a: DataFrame, a_key: str, b: DataFrame, b_key: str,
             F.col("key").alias("k" + prefix),
             F.col("x1").alias(prefix + "x1"), F.col("y1").alias(prefix + "y1"),
             F.col("x2").alias(prefix + "x2"), F.col("y2").alias(prefix + "y2"),
-            F.explode(F.sequence(F.floor(F.least("x1", "x2") / strip) - 1,
-                                 F.floor(F.greatest("x1", "x2") / strip) + 1)).alias("s"))
+            F.explode(F.sequence(F.floor(F.least("x1", "x2") / strip),
+                                 F.floor(F.greatest("x1", "x2") / strip))).alias("s"))
 
     sa, sb = striped(ea, "a"), striped(eb, "b")
     joined = sa.join(pairs, "ka").join(sb, ["kb", "s"])

@@ -54,10 +54,10 @@ def stream_route_activity(spark: SparkSession, root: str) -> DataFrame:
     st = Study(spark, root)
     run = _run_folder(spark, root, "stream_route_activity")
     query = start_activity_stream(spark, _single_file_glob(f"{st.root}/vehicle_positions.parquet"),
-                                  f"{run}/changes",
+                                  f"{run}/sightings",
                                   _checkpoint(spark, run, "stream_route_activity"))
     query.awaitTermination()
-    return stored_route_activity(spark, f"{run}/changes")
+    return stored_route_activity(spark, f"{run}/sightings")
 
 
 def stream_poll_outcomes(spark: SparkSession, root: str) -> DataFrame:

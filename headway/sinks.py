@@ -9,7 +9,7 @@ replace that run's partition.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.time import utc_date
@@ -37,20 +37,31 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:
     return int(obs.get["rows"])
 
 
+def stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no rows are stored there yet, as after a first write that failed.
+
+    Any other fault is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def append_new(df: DataFrame, path: str, ids: list[str], date: str) -> int:
     """Append the rows of ``df`` whose ``ids`` are not stored at ``path`` yet.
 
     The table is partitioned by ``date``; only the dates that ``df`` has are read.
     Returns the number of rows added.
     """
-    first, last = df.agg(F.min(date), F.max(date)).first()
-    if first is None:
+    dates = [r[0] for r in df.select(date).where(F.col(date).isNotNull()).distinct().collect()]
+    if not dates:
         return 0
-    try:
-        stored = df.sparkSession.read.parquet(path).where(F.col(date).between(first, last))
-        df = df.join(stored.select(date, *ids), [date, *ids], "left_anti")
-    except AnalysisException:  # nothing stored under the path yet
-        pass
+    stored = stored_rows(df.sparkSession, path)
+    if stored is not None:
+        df = df.join(stored.where(F.col(date).isin(dates)).select(date, *ids), [date, *ids], "left_anti")
     added = Observation("rows_added")
     df.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(date).parquet(path)
     return int(added.get["rows"])

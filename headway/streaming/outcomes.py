@@ -7,13 +7,12 @@ table is a small aggregate over the stored outcomes.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.functions.time import utc_date
 from headway.operators.monitoring import hourly_poll_outcomes
 from headway.operators.realtime import RESPONSE_SCHEMA, poll_outcomes
-from headway.sinks import append_new
+from headway.sinks import append_new, stored_rows
 
 OUTCOMES = "response_id bigint, route_id string, polled_at timestamp, status int, outcome string, vehicle_entries int"
 
@@ -34,8 +33,7 @@ def stream_poll_outcomes(spark: SparkSession, landing: str, outcomes_path: str,
 
 def stored_poll_outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """Poll outcomes per route and hour, from all responses stored so far."""
-    try:
-        stored = spark.read.parquet(outcomes_path)
-    except AnalysisException:  # no response has landed yet
+    stored = stored_rows(spark, outcomes_path)
+    if stored is None:
         stored = spark.createDataFrame([], OUTCOMES)
     return hourly_poll_outcomes(stored)

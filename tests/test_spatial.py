@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from headway.functions.geo import EARTH_RADIUS_M
 from headway.operators.spatial import (
     polygon_area,
+    polygon_cells,
     polygon_lookup,
     polygon_overlap,
     radius_pairs,
@@ -113,6 +114,30 @@ def test_radius_pairs_match_brute_force(spark, base_lat):
     assert got[("dup1", "s000")] == 0.0
 
 
+def test_radius_pairs_near_the_poles_and_across_180_degrees(spark):
+    rng = random.Random(5)
+    pts = [(f"w{i:03d}", -17.0 + rng.uniform(0, 0.02), (180 + rng.uniform(-0.01, 0.01) + 180) % 360 - 180) for i in range(80)]
+    for pole in (90.0, -90.0):
+        pts += [(f"p{pole}{i:02d}", pole - math.copysign(rng.uniform(0, 0.01), pole), rng.uniform(-180, 180)) for i in range(50)]
+    pts += [("east", -17.0, 180.0), ("west", -17.0, -180.0), ("north", 90.0, 12.0), ("city", 40.7, -73.9), ("city2", 40.701, -73.9)]
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+    got = [(r.a, r.b) for r in self_radius_pairs(df, "id", "lat", "lon", 400.0).collect()]
+    expected = {(a, b) for a, la, lo in pts for b, lb, lob in pts if a < b and _haversine(la, lo, lb, lob) <= 400.0}
+    assert len(got) == len(set(got)) and set(got) == expected
+    assert ("east", "west") in expected and ("city", "city2") in expected
+
+
+def test_a_long_boundary_is_not_copied_to_every_cell(spark):
+    n = 20_000
+    ring = [[2 + (1 + 0.2 * (i % 2)) * math.cos(2 * math.pi * i / n), 2 + (1 + 0.2 * (i % 2)) * math.sin(2 * math.pi * i / n)] for i in range(n)]
+    polys = spark.createDataFrame([("gear", [[ring]])], GEOM)
+    cells = polygon_cells(polys, "key", cell_deg=0.05).select(F.explode("candidates").alias("c")).select(F.size("c.edges").alias("n")).toPandas()
+    assert (cells.n == 0).sum() > 500  # the inner cells
+    assert cells.n.sum() < 12 * n and cells.n.max() < n / 20
+    points = [("in", 2.0, 2.0), ("inner cell", 2.51, 1.49), ("out", 3.3, 2.0), ("corner", 0.9, 0.9)]
+    assert lookup(spark, [("gear", [[ring]])], points, cell=0.05) == {"in": ["gear"], "inner cell": ["gear"], "out": [], "corner": []}
+
+
 def overlap(spark, a, b):
     left = spark.createDataFrame(a, GEOM).withColumnRenamed("key", "ka")
     right = spark.createDataFrame(b, GEOM).withColumnRenamed("key", "kb")

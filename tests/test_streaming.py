@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from headway.operators import network, realtime, service
+from headway.sinks import append_new
 from headway.streaming import stream_positions, stream_route_activity, stored_route_activity
 from headway.streaming.positions import stored_positions
 from tests.conftest import data_dir
@@ -79,11 +82,39 @@ def test_activity_stream_counts_late_and_repeated_rows(spark, tmp_path):
     landing.mkdir()
     for i, f in enumerate(files[:2]):
         os.link(f, landing / f"p{i:03d}.parquet")
-    args = dict(changes_path=str(tmp_path / "changes"), checkpoint=str(tmp_path / "ckpt"),
+    args = dict(sightings_path=str(tmp_path / "sightings"), checkpoint=str(tmp_path / "ckpt"),
                 max_files_per_trigger=1)
     stream_route_activity(spark, str(landing), **args).awaitTermination()
     for i, f in enumerate(files[2:], start=2):
         os.link(f, landing / f"p{i:03d}.parquet")
     stream_route_activity(spark, str(landing), **args).awaitTermination()
-    got = sorted(stored_route_activity(spark, str(tmp_path / "changes")).collect())
+    got = sorted(stored_route_activity(spark, str(tmp_path / "sightings")).collect())
     assert got == sorted(service.route_activity(stored).collect())
+
+
+def test_activity_counts_a_row_three_weeks_late_without_state(spark, tmp_path):
+    def landed(name, *rows):
+        columns = "position_id string, route_id string, vehicle_id string, latitude double, longitude double, direction_ref string, next_stop_ref string, bearing double, collected_at timestamp"
+        data = [(f"{name}{i}", "Q1", v, 40.7, -73.9, "0", None, None, datetime.fromisoformat(t)) for i, (v, t) in enumerate(rows)]
+        spark.createDataFrame(data, columns).coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+
+    args = dict(source=str(tmp_path / "landing" / "*"), sightings_path=str(tmp_path / "sightings"), checkpoint=str(tmp_path / "ckpt"))
+    assert stored_route_activity(spark, args["sightings_path"]).collect() == []
+    landed("a", ("v1", "2026-03-02T10:03:00"), ("v1", "2026-03-23T10:03:00"))
+    stream_route_activity(spark, **args).awaitTermination()
+    landed("b", ("v2", "2026-03-02T10:14:00"), ("v1", "2026-03-02T10:05:00"))
+    query = stream_route_activity(spark, **args)
+    query.awaitTermination()
+    assert all(not p.stateOperators for p in query.recentProgress)
+    got = {r.collected_at.isoformat(): r.vehicle_count for r in stored_route_activity(spark, args["sightings_path"]).collect()}
+    assert got == {"2026-03-02T10:00:00": 2, "2026-03-23T10:00:00": 1}
+
+
+def test_rows_are_not_appended_to_a_table_of_other_columns(spark, tmp_path):
+    path = str(tmp_path / "table")
+    (tmp_path / "table").mkdir()  # left by a first write that failed
+    rows = spark.createDataFrame([(1, "a")], "id long, day string")
+    assert append_new(rows, path, ["id"], "day") == 1
+    assert append_new(rows, path, ["id"], "day") == 0
+    with pytest.raises(AnalysisException):
+        append_new(rows.withColumnRenamed("id", "number"), path, ["number"], "day")

@@ -52,6 +52,8 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Put a mark in the place of every credential."""
     masked = mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -9,6 +9,7 @@ with its own pass over the documents.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from headway.llm.columns import quoted
 from headway.llm.words import ALPHANUMERIC, Words, rolled, scan, text_chunks
+from headway.session import materialize
 
 WINDOW = 10
 SLICE_BYTES = 16 << 20
@@ -46,7 +48,9 @@ class WindowIndex:
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which words lie in a benchmark window; and texts paired with the benchmark texts they share one with."""
         hit = np.zeros(len(words) + 1, np.int64)
-        texts, items = [], []
+        texts, found = [], []  # a text and a window in it
+        known: dict[tuple[bytes, ...], int] = {}
+        holders: list[np.ndarray] = []  # by window, the benchmark texts that hold it
         for length, (keys, at, seen) in self.windows.items():
             if len(words) < length:
                 continue
@@ -54,13 +58,18 @@ class WindowIndex:
             near = np.flatnonzero(seen[(key >> np.uint64(44)).astype(np.int64)] & (words.row[: len(key)] == words.row[length - 1 :]))
             low, high = np.searchsorted(keys, key[near], "left"), np.searchsorted(keys, key[near], "right")
             for i, a, b in zip(near[high > low].tolist(), low[high > low], high[high > low]):
-                own = _spelled(words, i, length)
-                same = [j for j in at[a:b].tolist() if _spelled(self.words, j, length) == own]
-                if same:
+                own = tuple(_spelled(words, i, length))
+                if (window := known.setdefault(own, len(holders))) == len(holders):
+                    same = [j for j in at[a:b].tolist() if tuple(_spelled(self.words, j, length)) == own]
+                    holders.append(np.unique(self.words.row[same]))
+                if len(holders[window]):
                     hit[i] += 1
                     hit[i + length] -= 1
-                    texts += [words.row[i]] * len(same)
-                    items += self.words.row[same].tolist()
+                    texts.append(words.row[i])
+                    found.append(window)
+        texts, found = np.unique(np.array([texts, found], np.int64).reshape(2, -1), axis=1)
+        items = np.concatenate([np.zeros(0, np.int64), *(holders[w] for w in found)])
+        texts = np.repeat(texts, [len(holders[w]) for w in found])
         pairs = np.unique(np.array([texts, items], np.int64).reshape(2, -1), axis=1)
         return np.cumsum(hit)[:-1] > 0, pairs[0], pairs[1]
 
@@ -113,6 +122,24 @@ def _found(index: WindowIndex | None, names: pa.Array, data: np.ndarray, offsets
          _lists(np.bincount(text, minlength=texts), names.take(pa.array(item)))], _FOUND)
 
 
+def _searched(docs: DataFrame, benchmark: DataFrame, slice_bytes: int) -> DataFrame:
+    """Every document, whole in ``_row``, with what is found in it: ``n_words, hits, items``.
+
+    With several slices, rows are told apart by a number of their own, as ids may be missing or repeated.
+    """
+    held = docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("_row"))
+    finders = list(_finders(benchmark, slice_bytes))
+    if len(finders) == 1:
+        found = held.select("_row", finders[0]("_row.text").alias("_found")).select("_row", "_found.*")
+    else:
+        numbered, _ = materialize(held.withColumn("_number", F.monotonically_increasing_id()))
+        passes = [numbered.select("_number", find("_row.text").alias("_found")).select("_number", "_found.*") for find in finders]
+        every = reduce(DataFrame.unionByName, passes).groupBy("_number").agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
+        found = numbered.join(every, "_number").drop("_number")
+    return found.withColumn("hits", F.array_sort(F.array_distinct("hits"))).withColumn("items", F.array_compact(F.array_distinct("items")))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Find words of ``docs`` that lie in passages of ``benchmark``: ``doc_id, n_words, hits, items``.
 
@@ -122,14 +149,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes:
     in order; ``items`` the distinct ``item_id`` found, as strings. Null texts have no
     words. Items with a null ``item_id`` still hit, but are not named.
     """
-    passes = [docs.select("doc_id", found("text").alias("_found")).select("doc_id", "_found.*") for found in _finders(benchmark, slice_bytes)]
-    if len(passes) > 1:
-        every = passes[0]
-        for one in passes[1:]:
-            every = every.unionByName(one)
-        passes = [every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-                                              F.flatten(F.collect_list("items")).alias("items"))]
-    return passes[0].withColumn("hits", F.array_sort(F.array_distinct("hits"))).withColumn("items", F.array_compact(F.array_distinct("items")))
+    return _searched(docs.select("doc_id", "text"), benchmark, slice_bytes).select("_row.doc_id", *_FOUND)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -139,12 +159,10 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, slice_bytes: int
     return docs
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents with the words of benchmark passages cut out of ``text``; other columns stay."""
-    found = find_benchmark_passages(docs, benchmark).select("doc_id", "hits")
-    held = docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("_row"), "doc_id")
+def remove_passages(docs: DataFrame, benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """The documents with the words of benchmark passages cut out of ``text``; every row and the other columns stay."""
     ends = F.concat(F.transform("hits", lambda h: h["start"]), F.array(F.length("_row.text")))
     begins = F.concat(F.array(F.lit(0)), F.transform("hits", lambda h: h["end"]))
     pieces = F.transform(F.arrays_zip(begins.alias("a"), ends.alias("b")), lambda p: F.substring(F.col("_row.text"), p["a"] + 1, p["b"] - p["a"]))
     cut = F.when(F.size("hits") > 0, F.array_join(pieces, "")).otherwise(F.col("_row.text"))
-    return held.join(found, "doc_id").select(*[cut.alias("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
+    return _searched(docs, benchmark, slice_bytes).select(*[cut.alias("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])

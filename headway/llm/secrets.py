@@ -3,7 +3,7 @@
 Credentials are searched for in the plain text, then in everything that it
 encodes. A worklist takes each layer in turn, scans it, and unwraps the URL
 escapes, Unicode escapes, base64 runs and compressed data in it, until no new
-layer XX Every find is mapped to the characters of the source that hold it.
+layer appears. Every find is mapped to the characters of the source that hold it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -86,11 +86,11 @@ class Unpacked:
 
     def __init__(self, parts: Iterable[bytes]):
         self.parts = parts
-        #: bytes unpacked so far, and whether they were intact
-        self.used, self.intact = 0, True
+        #: bytes unpacked so far, whether they were intact, and where joined streams begin whose content begins with plain text
+        self.used, self.intact, self.joints = 0, True, []
 
     def __iter__(self) -> Iterator[bytes]:
-        opened, given, read = None, b"", 0
+        opened, given, read, begins, fresh = None, b"", 0, 0, True
         for part in self.parts:
             given, read = given + part, read + len(part)
             while given:
@@ -100,6 +100,7 @@ class Unpacked:
                         break
                     if (opened := _unpacker(given)) is None:
                         return
+                    begins, fresh = read - len(given), True
                 more = True
                 while more and not opened.eof:
                     try:
@@ -111,27 +112,39 @@ class Unpacked:
                     more = bool(given) or len(piece) == PIECE_BYTES or not getattr(opened, "needs_input", True)
                     self.used = read
                     if piece:
+                        if fresh and (opened.eof or len(piece) >= 16) and not (_unpacker(piece) or _RUN_BYTES.match(piece)):
+                            self.joints.append(begins)
+                        fresh = False
                         yield piece
                 if opened.eof:
                     given, opened = opened.unused_data, None
                     self.used = read - len(given)
 
 
-def _parts(data: bytes) -> Iterator[bytes]:
-    return (data[a : a + PART_BYTES] for a in range(0, len(data), PART_BYTES))
+def _parts(data: bytes, at: int) -> Iterator[bytes]:
+    """The data from ``at`` on; the first parts are small, as most compressed records are."""
+    size = 1 << 10
+    while at < len(data):
+        yield data[at : at + size]
+        at, size = at + size, min(2 * size, PART_BYTES // 4)
 
 
-def _content(pieces: Iterator[bytes]) -> tuple[Iterator[bytes], str]:
-    """Unpacked data, unpacked further while it is compressed itself, and how."""
-    how, seen = "", set()
+def _content(pieces: Iterator[bytes]) -> tuple[Iterator[bytes], int]:
+    """Unpacked data, unpacked further while it is compressed itself, and how often it was."""
+    seen = set()
     while True:
-        first = next(pieces, b"")
+        first = b""
+        for piece in pieces:
+            first += piece
+            if len(first) >= PART_BYTES:
+                break
         pieces = chain([first], pieces)
         trial = Unpacked([first[:PART_BYTES]])
-        if first in seen or not any([len(x) > 0 for x in trial]) or not trial.intact:
-            return pieces, how
+        shown = any([len(x) > 0 for x in trial]) or first.startswith((b"BZh", b"\xfd7zXZ\0"))  # these unpack whole blocks only
+        if first in seen or not shown or not trial.intact:
+            return pieces, len(seen)
         seen.add(first)
-        pieces, how = iter(Unpacked(pieces)), how + ">compressed"
+        pieces = iter(Unpacked(pieces))
 
 
 def _texts(pieces: Iterator[bytes]) -> Iterator[str]:
@@ -170,33 +183,60 @@ def _blocks(text: str, start: int, end: int) -> Iterator[list[tuple[int, int]]]:
     yield block
 
 
+@dataclass(eq=False)
+class Run:
+    """Joined lines of base64, with the source places of each line and where it ends in ``text``."""
+
+    text: str
+    starts: np.ndarray
+    ends: np.ndarray
+    stops: np.ndarray
+    decoded: dict[int, bytes] = field(default_factory=dict)
+
+    def data(self, at: int) -> tuple[bytes, int]:
+        """Bytes, and the place in them from which they are what the characters from ``at`` on stand for."""
+        if at % 4 not in self.decoded:
+            self.decoded[at % 4] = _bytes(self.text[at % 4 :])
+        return self.decoded[at % 4], at // 4 * 3
+
+
 @dataclass(frozen=True)
 class Packed:
-    """Compressed data in a text: where it starts, where each of its lines ends and how many bytes that makes."""
+    """Compressed data in a run: the line that it begins with, the place of that line in the run's text, and how it is encoded."""
 
-    start: int
-    ends: np.ndarray
-    sizes: np.ndarray
+    run: Run
+    line: int
+    at: int
     how: str
-    data: bytes
+
+    @property
+    def key(self) -> tuple[str, int]:
+        """Equal for equal data, wherever it stands."""
+        return self.run.text, self.at
+
+    def source(self, used: int) -> tuple[int, int]:
+        """The source place of the lines that hold the first ``used`` bytes."""
+        last = int(np.searchsorted(self.run.stops, self.at - (-4 * used // 3)))
+        return int(self.run.starts[self.line]), int(self.run.ends[min(max(last, self.line), len(self.run.ends) - 1)])
 
 
 def _unwrapped(layer: Mapped, block: list[tuple[int, int]], how: str) -> Iterator[Mapped | Packed]:
     """What lines of base64 hold: texts, each character standing for the lines it comes from, and compressed data."""
-    run = "".join(layer.text[a:b] for a, b in block).rstrip("=")
-    if len(run) < 16:
+    joined = "".join(layer.text[a:b] for a, b in block).rstrip("=")
+    if len(joined) < 16:
         return
     starts, ends = layer.start[[a for a, _ in block]], layer.end[[b - 1 for _, b in block]]
     stops = np.cumsum([b - a for a, b in block])
-    begun = set()
+    run, begun = Run(joined, starts, ends, stops), set()
     for k, at in enumerate([0, *stops[:-1].tolist()]):
-        if _unpacker(_bytes(run[at : at + 8])):
-            yield Packed(int(starts[k]), ends[k:], (stops[k:] - at) * 3 // 4, how, _bytes(run[at:]))
+        if _unpacker(_bytes(joined[at : at + 8])):
+            yield Packed(run, k, at, how)
         # a word before the first line shifts what follows it, so each shift is read once
         if at % 4 in begun:
             continue
         begun.add(at % 4)
-        text = _bytes(run[at:]).decode("utf-8", "surrogateescape")
+        data, first = run.data(at)
+        text = data[first:].decode("utf-8", "surrogateescape")
         if _TELLING.search(text):
             code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
             # bytes that are no text stand as one surrogate each
@@ -243,30 +283,39 @@ def scan_layers(text: str) -> list[Span]:
     """
     base = scan_plain(text)
     found, packed = _encoded(text)
-    # by compressed data: kinds found in it and how, compressed data in it and how, and its length
-    shown: dict[bytes, tuple[set[tuple[str, str]], dict[bytes, str], int]] = {}
-    todo = [p.data for p in packed]
+    # by compressed data: kinds found in it and how, compressed data in it, its length, and the streams joined to it
+    shown: dict[tuple[str, int], tuple[set[tuple[str, str]], dict[tuple[str, int], str], int, list[int]]] = {}
+    # what was read as the continuation of earlier data is not read again
+    joined: set[tuple[Run, int]] = set()
+    todo = packed[::-1]
     while todo:
-        if (data := todo.pop()) in shown:
+        p = todo.pop()
+        if (p.run, p.at) in joined:
             continue
-        unpacked, finds, inner = Unpacked(_parts(data)), set(), {}
-        pieces, further = _content(iter(unpacked))
-        for piece in _texts(pieces):
-            more, deeper = _encoded(piece)
-            finds |= {(kind, ">".join(filter(None, [f"compressed{further}", how]))) for _, _, kind, how in scan_plain(piece) + more}
-            inner |= {p.data: f"compressed{further}>{p.how}" for p in deeper}
-        shown[data] = finds, inner, unpacked.used
-        todo += inner
+        if p.key not in shown:
+            unpacked, finds, inner = Unpacked(_parts(*p.run.data(p.at))), set(), []
+            pieces, further = _content(iter(unpacked))
+            way = "compressed" + ">compressed" * further
+            for piece in _texts(pieces):
+                more, deeper = _encoded(piece)
+                finds |= {(kind, ">".join(filter(None, [way, how]))) for _, _, kind, how in scan_plain(piece) + more}
+                inner += deeper
+            joints = [] if further else [x for x in unpacked.joints if x]
+            shown[p.key] = finds, {x.key: f"{way}>{x.how}" for x in inner}, unpacked.used, joints
+            todo += inner[::-1]
+        joined |= {(p.run, p.at + x // 3 * 4) for x in shown[p.key][3] if x % 3 == 0}
     for p in packed:
-        reached, near = {p.data: p.how}, [p.data]
+        if (p.run, p.at) in joined:
+            continue
+        reached, near = {p.key: p.how}, [p.key]
         while near:
             at = near.pop()
             for data, how in shown[at][1].items():
-                if data not in reached:
+                if data not in reached and data in shown:
                     reached[data] = f"{reached[at]}>{how}"
                     near.append(data)
-        end = int(p.ends[min(np.searchsorted(p.sizes, shown[p.data][2]), len(p.ends) - 1)])
-        found += [(p.start, end, kind, f"{way}>{how}") for data, way in reached.items() for kind, how in shown[data][0]]
+        start, end = p.source(shown[p.key][2])
+        found += [(start, end, kind, f"{way}>{how}") for data, way in reached.items() for kind, how in shown[data][0]]
     if not found:
         return base
     return sorted(added(base, found), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

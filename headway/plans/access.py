@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from headway.operators import proximity
-from headway.plans.study import Study
-from headway.session import scoped_table_path
+from headway.operators import journeys, network, proximity
+from headway.plans.study import SERVICE_DAYS, Study
+from headway.session import cut_lineage, scoped_table_path
 from headway.sinks import overwrite_table
 from headway.sources.geojson import amenity_scan
 
@@ -50,10 +51,20 @@ def amenity_distribution(spark: SparkSession, root: str, kind: str = "All") -> D
 
 def stop_pairs_within(spark: SparkSession, root: str, radius_m: float = 400.0) -> DataFrame:
     """Unordered pairs of distinct stops within ``radius_m``, ``stop_a < stop_b``."""
-    from headway.operators.spatial import self_radius_pairs
+    return Study(spark, root).stop_pairs(radius_m)
 
-    stops = Study(spark, root).stops
-    return self_radius_pairs(stops, "stop_id", "latitude", "longitude", radius_m, "stop_a", "stop_b")
+
+def bus_access_times(spark: SparkSession, root: str, weekday: int = 0, by: float = 540.0) -> DataFrame:
+    """How many minutes before ``by`` (a minute of the day, 9:00 unless given) one must board at each stop to reach each
+    essential service by bus, changes and walks between stops included. ``weekday`` (0 is Monday) picks the timetable."""
+    st = Study(spark, root)
+    running = [service for service, days in SERVICE_DAYS.items() if weekday in days]
+    trips = st.table("gtfs_trips").where(F.col("service_id").isin(running)).join(
+        network.select_routes(st.table("gtfs_routes")).select("route_id").distinct(), "route_id", "left_semi")
+    kinds = proximity.LAYERS
+    goals = cut_lineage(st.amenity_counts.select("stop_id", *[(F.col(f"{k}_count") > 0).alias(k) for k in kinds]))
+    boarding = journeys.latest_boarding(trips, st.table("gtfs_stop_times"), st.stop_pairs(), goals, kinds, by)
+    return journeys.access_times(st.stops, goals, boarding, kinds, by)
 
 
 def store_amenities(spark: SparkSession, root: str, files: str) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import equity, network, proximity, service
+from headway.operators.spatial import self_radius_pairs
 from headway.session import cut_lineage
 from headway.sources.tables import read_table
 
@@ -105,6 +106,10 @@ class Study:
     def amenity_counts(self) -> DataFrame:
         return proximity.amenity_counts(self.stops, self.amenity_pairs)
 
+    def stop_pairs(self, radius_m: float = proximity.WALK_RADIUS_M) -> DataFrame:
+        """Stops within walking distance of each other, each pair once."""
+        return self_radius_pairs(self.stops, "stop_id", "latitude", "longitude", radius_m, "stop_a", "stop_b")
+
     @cached_property
     def stop_tracts(self) -> DataFrame:
         return cut_lineage(proximity.stop_tracts(self.stops, self.table("tracts")))

@@ -17,7 +17,7 @@ from headway.operators.realtime import POSITION_COLUMNS
 from headway.operators.service import reject_reason
 from headway.plans.network import deactivate_routes
 from headway.plans.study import RETIRED_ROUTES, Study
-from headway.schemas import TABLES
+from headway.schemas import TABLES, conform_table
 from headway.session import cut_lineage, release, scoped_table_path
 from headway.sinks import append_new, overwrite_table, with_collected_date
 from headway.sources.responses import response_scan
@@ -98,20 +98,16 @@ def poll_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the position history; store valid rows and quarantine the rest.
+    """Validate the position history and store it, rows that cannot be used under ``quarantined=true``.
 
-    Returns every row with ``reject_reason`` (null when valid).
+    Returns every row with ``reject_reason`` (null when valid). The history is read and written once;
+    the stored table is partitioned by ``quarantined`` and ``collected_date``.
     """
-    st = Study(spark, root)
-    shaped = st.positions.select(*[F.col(f.name).cast(f.dataType)
-                                   for f in TABLES["vehicle_positions"].fields])
-    classified = shaped.withColumn("reject_reason", reject_reason())
-    good_path = scoped_table_path(spark, root, "vehicle_positions_conformed")
-    bad_path = scoped_table_path(spark, root, "vehicle_positions_quarantine")
-    good = overwrite_table(classified.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-                           good_path)
-    bad = overwrite_table(classified.where(F.col("reject_reason").isNotNull()), bad_path)
-    return good.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(bad)
+    shaped, _ = conform_table(Study(spark, root).positions, "vehicle_positions")
+    classified = with_collected_date(shaped.withColumn("reject_reason", reject_reason()))
+    stored = overwrite_table(classified.withColumn("quarantined", F.col("reject_reason").isNotNull()),
+                             scoped_table_path(spark, root, "vehicle_positions_conformed"), ["quarantined", "collected_date"])
+    return stored.select(*shaped.columns, "reject_reason")
 
 
 def poll_outcome_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ replace that run's partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,13 @@ from pyspark.sql import functions as F
 from headway.functions.time import utc_date
 
 
-def overwrite_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return the stored table.
+
+    An empty ``df`` leaves a table without rows.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> int:

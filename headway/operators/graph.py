@@ -8,7 +8,8 @@ materialised with ``cut_lineage`` so plans and retries stay short.
 * ``stop_graph``            stops sharing routes, weight = shared routes.
 * ``connected_components``  alternating large-star / small-star rounds
   (Kiveris et al. 2014), O(log² n) rounds.
-* ``louvain``               local moves and aggregation (Blondel et al. 2008).
+* ``louvain``               local moves and aggregation (Blondel et al. 2008),
+  with twins, such as stops served by the same routes, moving as one node.
 * ``leiden``                Louvain with a refinement step that splits each
   community into well-connected parts before aggregation, and a final split,
   so every community is connected (Traag, Waltman and van Eck 2019, with the
@@ -170,6 +171,22 @@ class _Graph:
         return state.join(totals, "c").join(near, "node", "left").select(
             "node", "c", F.when(wish, F.col("best.target")).alias("target"), F.when(wish, gain).alias("gain"))
 
+    def twins(self, resolution: float) -> DataFrame:
+        """``(node, c)``: nodes that no best communities part get the same ``c``, their smallest node.
+
+        Twins are linked with each other by their heaviest links, and with all other nodes alike.
+        Where that link weighs more than chance would give, one of two twins in different
+        communities always gains by joining the other, so they can move as one from the start.
+        Hashes over a node's links and a link to itself as heavy as its heaviest tell twins.
+        """
+        own = self.links.groupBy("u").agg(F.max("w").alias("w")).select("u", F.col("u").alias("v"), "w")
+        alike = self.links.unionByName(own).groupBy(F.col("u").alias("node")).agg(
+            F.bit_xor(F.xxhash64("v", "w")).alias("h1"), F.bit_xor(F.xxhash64("w", "v")).alias("h2"), F.max("w").alias("w"))
+        together = F.col("w") * 2 * self.m > F.lit(resolution) * F.col("k") * F.col("k")
+        first = alike.groupBy("h1", "h2").agg(F.min("node").alias("first"))
+        return self.nodes.join(alike, "node").join(first, ["h1", "h2"]).select(
+            "node", F.when(together, F.col("first")).otherwise(F.col("node")).alias("c"))
+
     def aggregate(self, comm: DataFrame) -> "_Graph":
         """The graph whose nodes are the communities."""
         links = cut_lineage(self.labelled(comm).where("cu <> cv").groupBy(
@@ -263,29 +280,32 @@ def refined(g: _Graph, comm: DataFrame, resolution: float) -> DataFrame:
             return state.select("node", "c")
 
 
-def first_level(edges: DataFrame, resolution: float = 1.0) -> tuple[_Graph, DataFrame]:
-    """The graph of an edge list and its first communities, which both methods start from."""
+def first_level(edges: DataFrame, resolution: float = 1.0) -> tuple[DataFrame, _Graph, DataFrame]:
+    """The twins of an edge list, the graph between them and its first communities, which both methods start from."""
     g = _Graph.from_edges(edges)
-    return g, cut_lineage(local_moves(g, g.alone(), resolution)[0])
+    twins = cut_lineage(g.twins(resolution))
+    g = g.aggregate(twins)
+    return twins, g, cut_lineage(local_moves(g, g.alone(), resolution)[0])
 
 
-def _communities(start: tuple[_Graph, DataFrame], resolution: float, refine: bool) -> DataFrame:
-    g, comm = base, _ = start
-    membership = base.alone().withColumnRenamed("node", "stop_id")
+def _communities(start: tuple[DataFrame, _Graph, DataFrame], resolution: float, refine: bool) -> DataFrame:
+    twins, base, comm = start
+    g, membership = base, base.alone().withColumnRenamed("node", "first")
     moved = True
     while moved:
         parts = cut_lineage(refined(g, comm, resolution)) if refine else comm
         membership = cut_lineage(membership.join(parts.withColumnRenamed("c", "part"), membership["c"] == parts["node"])
-                                 .select("stop_id", F.col("part").alias("c")))
+                                 .select("first", F.col("part").alias("c")))
         # the parts become the next level's nodes, each starting in its community
         begins = parts.join(comm.withColumnRenamed("c", "community"), "node").select(F.col("c").alias("node"), "community").distinct()
         g = g.aggregate(parts)
         comm, moved = local_moves(g, cut_lineage(begins.select("node", F.col("community").alias("c"))), resolution)
     membership = membership.join(comm.withColumnRenamed("c", "c2"), membership["c"] == comm["node"]).select(
-        "stop_id", F.col("c2").alias("c"))
+        "first", F.col("c2").alias("c"))
     if refine:
-        membership = base.split_disconnected(membership.withColumnRenamed("stop_id", "node")).withColumnRenamed("node", "stop_id")
-    return numbered(membership, "c", "community_id")
+        membership = base.split_disconnected(membership.withColumnRenamed("first", "node")).withColumnRenamed("node", "first")
+    stops = twins.select(F.col("node").alias("stop_id"), F.col("c").alias("first")).join(membership, "first").select("stop_id", "c")
+    return numbered(stops, "c", "community_id")
 
 
 def numbered(assignment: DataFrame, label: str, out: str) -> DataFrame:
@@ -300,7 +320,7 @@ def numbered(assignment: DataFrame, label: str, out: str) -> DataFrame:
 
 
 @tidy
-def louvain(edges: DataFrame, resolution: float = 1.0, start: tuple[_Graph, DataFrame] | None = None) -> DataFrame:
+def louvain(edges: DataFrame, resolution: float = 1.0, start: tuple[DataFrame, _Graph, DataFrame] | None = None) -> DataFrame:
     """Louvain communities of an undirected weighted graph ``(src, dst, weight)``.
 
     Returns ``(stop_id, community_id)`` for every node on an edge. No single node, and no
@@ -311,7 +331,7 @@ def louvain(edges: DataFrame, resolution: float = 1.0, start: tuple[_Graph, Data
 
 
 @tidy
-def leiden(edges: DataFrame, resolution: float = 1.0, start: tuple[_Graph, DataFrame] | None = None) -> DataFrame:
+def leiden(edges: DataFrame, resolution: float = 1.0, start: tuple[DataFrame, _Graph, DataFrame] | None = None) -> DataFrame:
     """Leiden communities: like ``louvain``, but communities are taken apart into well-connected
     parts before these are moved as wholes, and every returned community is connected."""
     return _communities(start or first_level(edges, resolution), resolution, True)

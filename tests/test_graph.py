@@ -127,6 +127,24 @@ def test_local_moves_end_where_no_node_gains(spark):
     assert moved and g.wishes(comm, None, 1.0).where("target is not null").count() == 0
 
 
+def test_stops_of_the_same_routes_move_as_one(spark):
+    # three routes in a row, each sharing two stops with the next one
+    served = {f"s{i:02d}": {r for r in range(3) if 8 * r <= i < 8 * r + 10} for i in range(26)}
+    edges = graph.stop_graph(spark.createDataFrame([(s, str(r)) for s, rs in served.items() for r in rs], "stop_id string, route_id string"))
+    twins, g, comm = graph.first_level(edges)
+    assert {r.node: r.c for r in twins.collect()} == {s: min(t for t in served if served[t] == served[s]) for s in served}
+    assert g.nodes.count() == 5 and g.links.count() == 10
+    # no single stop would rather be elsewhere
+    stops = twins.withColumnRenamed("c", "first").join(comm.withColumnRenamed("node", "first"), "first").select("node", "c")
+    assert graph._Graph.from_edges(edges).wishes(stops, None, 1.0).where("target is not null").count() == 0
+
+
+def test_twins_stay_apart_where_chance_links_them_more(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("a", "c", 1.0), ("b", "c", 1.0), ("a", "d", 1.0), ("b", "d", 1.0)], EDGES)
+    assert {r.node: r.c for r in graph._Graph.from_edges(edges).twins(1.0).collect()} == {"a": "a", "b": "a", "c": "c", "d": "d"}
+    assert {r.node: r.c for r in graph._Graph.from_edges(edges).twins(1.2).collect()} == {n: n for n in "abcd"}
+
+
 def test_badly_joined_community_is_taken_apart(spark):
     cliques = [[f"{c}{i}" for i in range(5)] for c in "xy"]
     edges = [(a, b, 1.0) for members in cliques for i, a in enumerate(members) for b in members[i + 1:]]
